@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import feed
 from reelrank.operators import serving
-from reelrank.session import work_path
+from reelrank.session import reliable_checkpoint, work_path
+from reelrank.streaming.snapshot import read_latest_snapshot, write_snapshot
 from reelrank.sources.stores import read_parquet, report, write_parquet
 from reelrank.sources.tables import read_table
 
@@ -63,3 +64,23 @@ def stream_top_k_window_scope(spark: SparkSession, tables_dir: str, k: int = fee
     """After the whole feed, the titles with the most kept events per window."""
     final = feed.stream_final_counts(_events(spark, tables_dir))
     return feed.top_per_window(final, k).select("window_start", "rank", "anime_id", "count")
+
+
+def trending_snapshot_round_trip(spark: SparkSession, tables_dir: str,
+                                 k: int = feed.TOP_K) -> DataFrame:
+    """Publish the stream's latest top list as a column-oriented snapshot
+    and read it back into rows.
+
+    The latest list is the one the last publishing micro-batch produced
+    (rebuilt exactly from the stored feed); it is written to a folder
+    named by its batch id and read back from the newest complete folder.
+    """
+    # The per-batch lists are small (k rows per batch): checkpoint them
+    # once, then find the last batch and write its snapshot from there.
+    top = reliable_checkpoint(feed.stream_top_k_batch_scope(_events(spark, tables_dir), k))
+    batch_id = top.agg(F.max("batch")).first()[0]
+    entries = top.where(F.col("batch") == batch_id)
+    root = work_path(spark, "snapshots")
+    write_snapshot(entries.select("rank", "anime_id", "window_start", "window_end", "count"),
+                   root, int(batch_id))
+    return read_latest_snapshot(spark, root)
