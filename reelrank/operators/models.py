@@ -210,3 +210,32 @@ def model_report(scored: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quality_report(frame: DataFrame, als_train: DataFrame | None = None) -> DataFrame:
+    """Validation RMSE of every model next to that of the train mean.
+
+    ``frame``: user_id, anime_id, my_score, split, features.  One row per
+    model (item_mean, user_mean, forest, linear, als, blend): rmse,
+    global_rmse over the same rows, and whether the model beats it.
+    """
+    scored, _ = score_models(frame, als_train)
+    val = scored.where(F.col("split") == "validation").withColumn(
+        "global", mean_of(frame.where(F.col("split") == "train")))
+    def err(c):
+        return F.pow(F.col(c) - F.col(LABEL), 2)
+
+    kept = F.col("als_kept")
+    row = val.agg(
+        *[F.sqrt(F.avg(err(c))).alias(m) for m, c in
+          (("item_mean", "p0"), ("user_mean", "p1"), ("forest", "p2"), ("linear", "p3"))],
+        F.sqrt(F.avg(F.when(kept, err("p4")))).alias("als"),
+        F.sqrt(F.avg(F.when(kept, err("prediction")))).alias("blend"),
+        F.sqrt(F.avg(err("global"))).alias("g_all"),
+        F.sqrt(F.avg(F.when(kept, err("global")))).alias("g_kept"))
+    entries = F.array(*[
+        F.struct(F.lit(m).alias("model"), F.col(m).alias("rmse"),
+                 F.col("g_kept" if m in ("als", "blend") else "g_all").alias("global_rmse"))
+        for m in ("item_mean", "user_mean", "forest", "linear", "als", "blend")])
+    return (row.select(F.inline(entries))
+            .withColumn("beats", F.col("rmse") < F.col("global_rmse")))
