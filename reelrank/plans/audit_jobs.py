@@ -10,6 +10,7 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import feed
 from reelrank.operators import ratings as rt
 from reelrank.operators import sketches as sk
+from reelrank.plans.sql_common import RATINGS, TITLES, with_ctes
 from reelrank.session import work_path
 from reelrank.sources.stores import read_parquet, report, write_parquet
 from reelrank.sources.tables import read_table
@@ -74,3 +75,19 @@ def approx_trending_heavy_hitters(spark: SparkSession, tables_dir: str,
     return sk.heavy_hitters(events, "anime_id", share)
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INGEST_VIEWERS_SQL = "SELECT user_id, username, " + ", ".join(
+    f"CAST({c} AS DOUBLE) AS {c}" for c in VIEWER_COUNTERS) + """
+FROM viewers WHERE username IS NOT NULL AND stats_episodes IS NOT NULL
+"""
+
+ORPHAN_LIST_ENTRIES_SQL = with_ctes(TITLES, RATINGS) + """
+SELECT 'unknown_user' AS kind, count(*) AS entries, count(DISTINCT username) AS distinct_keys
+FROM ratings WHERE username NOT IN (SELECT username FROM viewers WHERE username IS NOT NULL)
+UNION ALL
+SELECT 'unknown_title', count(*), count(DISTINCT anime_id)
+FROM ratings WHERE anime_id NOT IN (SELECT anime_id FROM titles)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import catalog as cat
+from reelrank.plans.sql_common import TITLES, WHOLE, with_ctes
 from reelrank.session import work_path
 from reelrank.sources.stores import read_parquet, report, write_parquet
 from reelrank.sources.tables import read_table
@@ -50,3 +51,56 @@ def blocked_genre_filter(spark: SparkSession, tables_dir: str,
                          terms=cat.DEFAULT_BLOCKED) -> DataFrame:
     """Catalog titles whose genre names no blocked term."""
     return cat.blocked_genre_filter(read_table(spark, tables_dir, "series"), terms)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INGEST_CATALOG_SQL = with_ctes(TITLES) + f"""
+SELECT anime_id, title, type, source, status, rating, airing,
+       {WHOLE.format('episodes')} AS episodes,
+       CAST(score AS DOUBLE) AS score, CAST(scored_by AS DOUBLE) AS scored_by,
+       CAST(popularity AS DOUBLE) AS popularity, CAST(members AS DOUBLE) AS members,
+       CAST(favorites AS DOUBLE) AS favorites, genre,
+       string_split(replace(coalesce(genre, ''), ' ', ''), ',') AS tags,
+       image_url, related
+FROM titles
+"""
+
+TOP_BY_AUDIENCE_SQL = with_ctes(TITLES) + """
+SELECT CAST(row_number() OVER (ORDER BY members DESC NULLS LAST, anime_id) AS INTEGER) AS rank,
+       anime_id, title, members, score
+FROM titles ORDER BY members DESC NULLS LAST, anime_id LIMIT 10
+"""
+
+TOP_RATED_TITLES_SQL = with_ctes(TITLES) + """
+SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, anime_id) AS INTEGER) AS rank,
+       anime_id, title, members, score
+FROM titles WHERE members > 1000
+ORDER BY score DESC NULLS LAST, anime_id LIMIT 10
+"""
+
+POPULAR_FALLBACK_SQL = with_ctes(TITLES) + f"""
+SELECT CAST(row_number() OVER (ORDER BY favorites DESC NULLS LAST, anime_id) AS INTEGER) AS rank,
+       anime_id, title, image_url, ep AS episodes, related, genre
+FROM (SELECT *, {WHOLE.format('episodes')} AS ep FROM titles) t
+WHERE ep > 0
+ORDER BY favorites DESC NULLS LAST, anime_id LIMIT 10
+"""
+
+CATALOG_CARDS_SQL = with_ctes(TITLES) + """
+SELECT anime_id,
+       CASE WHEN length(d) > 21 THEN substr(d, 1, 21) || '...' ELSE d END AS card_title,
+       replace(CASE WHEN image_url IS NULL OR image_url = ''
+                    THEN 'https://img.cdn.invalid/images/default.jpg' ELSE image_url END,
+               'media.oldcdn.invalid', 'img.cdn.invalid') AS image,
+       CASE WHEN related IS NULL OR related IN ('', '[]') THEN 'https://site.invalid/'
+            ELSE 'https://site.invalid/title/' || CAST(anime_id AS VARCHAR) END AS link,
+       coalesce(nullif(trim(string_split(genre, ',')[1]), ''), 'Comedy') AS tag1,
+       nullif(trim(string_split(genre, ',')[2]), '') AS tag2
+FROM (SELECT *, regexp_replace(title, '&#039;?', '''', 'g') AS d FROM titles) t
+"""
+
+BLOCKED_GENRE_FILTER_SQL = with_ctes(TITLES) + """
+SELECT anime_id, title, genre FROM titles
+WHERE genre IS NULL OR NOT (contains(genre, 'Hentai') OR contains(genre, 'hentai'))
+"""

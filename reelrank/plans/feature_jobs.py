@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import catalog as cat
 from reelrank.operators import features as fx
 from reelrank.operators import ratings as rt
+from reelrank.plans.sql_common import TITLES, WHOLE, with_ctes
 from reelrank.sources.stores import report
 from reelrank.sources.tables import read_table
 
@@ -94,3 +95,116 @@ def prepare_cleaned_training_records(spark: SparkSession, tables_dir: str) -> Da
     report("prepare_cleaned_training_records", records=records.count(),
            width=records.select(F.max(F.size("features"))).first()[0])
     return records
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _long_categories(source: str) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT anime_id, '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value FROM {source} "
+        f"WHERE {c} IS NOT NULL" for c in fx.ITEM_CATEGORIES)
+
+
+GENRE_TAG_VOCABULARY_SQL = with_ctes(TITLES) + """,
+tags AS (SELECT anime_id, unnest(string_split(replace(coalesce(genre, ''), ' ', ''), ',')) AS tag
+         FROM titles),
+per_title AS (SELECT tag, anime_id, count(*) AS n FROM tags GROUP BY ALL),
+vocab AS (SELECT tag, CAST(sum(n) AS BIGINT) AS occurrences, count(*) AS titles
+          FROM per_title GROUP BY tag)
+SELECT tag, CAST(row_number() OVER (ORDER BY occurrences DESC, tag) - 1 AS INTEGER) AS slot,
+       occurrences, titles
+FROM vocab
+"""
+
+CATEGORY_INDEX_SQL = with_ctes(TITLES) + f""",
+long_values AS ({_long_categories('titles')})
+SELECT "column", value, count(*) AS titles,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY count(*) DESC, value) - 1 AS INTEGER)
+         AS idx
+FROM long_values GROUP BY "column", value
+"""
+
+ONE_HOT_CATEGORIES_SQL = with_ctes(TITLES) + f""",
+long_values AS ({_long_categories('titles')}),
+idx AS (SELECT "column", value,
+               row_number() OVER (PARTITION BY "column" ORDER BY count(*) DESC, value) - 1 AS idx
+        FROM long_values GROUP BY "column", value),
+sizes AS (SELECT "column", count(*) - 1 AS size FROM idx GROUP BY "column")
+SELECT l.anime_id, l."column", CAST(s.size AS INTEGER) AS size,
+       CAST(CASE WHEN i.idx < s.size THEN i.idx END AS INTEGER) AS hot
+FROM long_values l JOIN idx i USING ("column", value) JOIN sizes s USING ("column")
+"""
+
+_USER_FILTER = " AND ".join(["username IS NOT NULL"] + [f"{c} IS NOT NULL" for c in fx.USER_COUNTERS])
+_USER_LIST = ", ".join(f"CAST({c} AS DOUBLE)" for c in fx.USER_COUNTERS)
+
+BUILD_USER_PROFILES_SQL = f"""
+SELECT user_id, username, [{_USER_LIST}] AS features FROM viewers WHERE {_USER_FILTER}
+"""
+
+_STATS = ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m{i}, stddev_samp(CAST({c} AS DOUBLE)) AS s{i}"
+                   for i, c in enumerate(fx.USER_COUNTERS))
+_SCALED = ", ".join(
+    f"CASE WHEN s{i} IS NULL OR s{i} = 0 THEN 0.0 ELSE (CAST({c} AS DOUBLE) - m{i}) / s{i} END"
+    for i, c in enumerate(fx.USER_COUNTERS))
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH kept AS (SELECT * FROM viewers WHERE {_USER_FILTER}),
+stats AS (SELECT {_STATS} FROM kept)
+SELECT user_id, [{_SCALED}] AS scaled FROM kept, stats
+"""
+
+_ITEM_REQUIRED = " AND ".join(f"{c} IS NOT NULL" for c in fx.ITEM_CATEGORIES + fx.ITEM_COUNTERS)
+
+
+_COLUMN_ORDER = 'CASE "column" ' + " ".join(
+    f"WHEN '{c}' THEN {i}" for i, c in enumerate(fx.ITEM_CATEGORIES)) + " END"
+
+ITEM_FEATURES_CTE = with_ctes(TITLES) + f""",
+kept AS (
+  SELECT anime_id, type, source, status, rating,
+         CAST({WHOLE.format('episodes')} AS DOUBLE) AS episodes,
+         CAST(score AS DOUBLE) AS score, CAST(scored_by AS DOUBLE) AS scored_by,
+         CAST(popularity AS DOUBLE) AS popularity, CAST(members AS DOUBLE) AS members,
+         CAST(favorites AS DOUBLE) AS favorites,
+         string_split(replace(coalesce(genre, ''), ' ', ''), ',') AS tags
+  FROM titles),
+kept_rows AS (SELECT * FROM kept WHERE {_ITEM_REQUIRED}),
+long_values AS ({_long_categories('kept_rows')}),
+idx AS (SELECT "column", value,
+               row_number() OVER (PARTITION BY "column" ORDER BY count(*) DESC, value) - 1 AS idx
+        FROM long_values GROUP BY "column", value),
+sizes AS (SELECT "column", count(*) - 1 AS size FROM idx GROUP BY "column"),
+positions AS (SELECT "column", unnest(range(size)) AS j FROM sizes),
+hot AS (SELECT l.anime_id, l."column", i.idx FROM long_values l JOIN idx i USING ("column", value)),
+onehot AS (
+  SELECT k.anime_id,
+         list(CASE WHEN p.j = h.idx THEN 1.0 ELSE 0.0 END
+              ORDER BY {_COLUMN_ORDER.replace('"column"', 'p."column"')}, p.j) AS oh
+  FROM kept_rows k CROSS JOIN positions p
+  JOIN hot h ON h.anime_id = k.anime_id AND h."column" = p."column"
+  GROUP BY k.anime_id),
+tag_rows AS (SELECT anime_id, unnest(tags) AS tag FROM kept_rows),
+tag_counts AS (SELECT anime_id, tag, count(*) AS n FROM tag_rows GROUP BY ALL),
+vocab AS (SELECT tag, row_number() OVER (ORDER BY count(*) DESC, tag) AS slot
+          FROM tag_rows GROUP BY tag),
+tagvec AS (
+  SELECT k.anime_id, list(CAST(coalesce(c.n, 0) AS DOUBLE) ORDER BY v.slot) AS tv
+  FROM kept_rows k CROSS JOIN vocab v
+  LEFT JOIN tag_counts c ON c.anime_id = k.anime_id AND c.tag = v.tag
+  GROUP BY k.anime_id),
+item_vectors AS (
+  SELECT k.anime_id,
+         list_concat(coalesce(o.oh, []),
+                     [k.episodes, k.score, k.scored_by, k.popularity, k.members, k.favorites],
+                     t.tv) AS features
+  FROM kept_rows k LEFT JOIN onehot o USING (anime_id) JOIN tagvec t USING (anime_id))
+"""
+
+BUILD_ITEM_PROFILES_SQL = ITEM_FEATURES_CTE + "SELECT anime_id, features FROM item_vectors\n"
+
+ACTIVE_FEATURE_INDICES_SQL = ITEM_FEATURES_CTE + """
+SELECT anime_id,
+       CAST(list_filter(range(len(features)), lambda i: features[i + 1] <> 0) AS INTEGER[]) AS indices
+FROM item_vectors
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import feed
 from reelrank.operators import serving
+from reelrank.plans.sql_common import EVENTS, REPLAY, TITLES, with_ctes
 from reelrank.session import reliable_checkpoint, work_path
 from reelrank.streaming.snapshot import read_latest_snapshot, write_snapshot
 from reelrank.sources.stores import read_parquet, report, write_parquet
@@ -84,3 +85,77 @@ def trending_snapshot_round_trip(spark: SparkSession, tables_dir: str,
     write_snapshot(entries.select("rank", "anime_id", "window_start", "window_end", "count"),
                    root, int(batch_id))
     return read_latest_snapshot(spark, root)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INGEST_WATCH_EVENTS_SQL = with_ctes(EVENTS) + """
+SELECT timezone('UTC', time) AS time, timezone('UTC', received_at) AS received_at, source_file,
+       anime_id, watch_minutes, status
+FROM typed_events
+"""
+
+_WINDOWS = """make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + 600000000) AS window_end"""
+
+WINDOW_COUNTS_SQL = with_ctes(EVENTS) + f"""
+SELECT anime_id, {_WINDOWS}, count(*) AS count FROM ok_events GROUP BY anime_id, ws_us
+"""
+
+TRENDING_ANSWER_SQL = with_ctes(TITLES, EVENTS) + """,
+counts AS (SELECT anime_id, ws_us, count(*) AS count FROM ok_events GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY ws_us ORDER BY count DESC, anime_id)
+                          AS INTEGER) AS rank FROM counts QUALIFY rank <= 15)
+SELECT make_timestamp(r.ws_us) AS window_start, r.rank, r.anime_id, t.title, t.image_url,
+       t.episodes, t.related, t.genre, r.count
+FROM ranked r JOIN titles t USING (anime_id)
+WHERE t.genre IS NULL OR NOT (contains(t.genre, 'Hentai') OR contains(t.genre, 'hentai'))
+"""
+
+LATE_EVENT_DROPS_SQL = with_ctes(EVENTS, REPLAY) + """
+SELECT source_file, batch, count(*) AS events, count(*) FILTER (WHERE NOT kept) AS dropped
+FROM replayed GROUP BY source_file, batch
+"""
+
+STREAM_UPDATE_ROWS_SQL = with_ctes(EVENTS, REPLAY) + """
+SELECT source_file, anime_id, make_timestamp(ws_us) AS window_start,
+       make_timestamp(we_us) AS window_end, CAST(count AS BIGINT) AS count
+FROM updates
+"""
+
+STREAM_TOP_K_BATCH_SCOPE_SQL = with_ctes(EVENTS, REPLAY) + """
+SELECT source_file,
+       CAST(row_number() OVER (PARTITION BY batch ORDER BY count DESC, anime_id, ws_us)
+            AS INTEGER) AS rank,
+       anime_id, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       CAST(count AS BIGINT) AS count
+FROM updates QUALIFY rank <= 15
+"""
+
+TRENDING_STREAM_SQL = with_ctes(EVENTS, REPLAY) + """
+SELECT anime_id, make_timestamp(ws_us) AS window_start, make_timestamp(we_us) AS window_end,
+       count(*) AS count
+FROM replayed WHERE kept GROUP BY anime_id, ws_us, we_us
+"""
+
+STREAM_TOP_K_WINDOW_SCOPE_SQL = with_ctes(EVENTS, REPLAY) + """,
+final AS (SELECT anime_id, ws_us, count(*) AS count FROM replayed WHERE kept GROUP BY ALL)
+SELECT make_timestamp(ws_us) AS window_start,
+       CAST(row_number() OVER (PARTITION BY ws_us ORDER BY count DESC, anime_id) AS INTEGER)
+         AS rank,
+       anime_id, count
+FROM final QUALIFY rank <= 15
+"""
+
+TRENDING_SNAPSHOT_ROUND_TRIP_SQL = with_ctes(EVENTS, REPLAY) + """,
+top AS (SELECT batch, anime_id, ws_us, we_us, count,
+               row_number() OVER (PARTITION BY batch ORDER BY count DESC, anime_id, ws_us) AS rank
+        FROM updates QUALIFY rank <= 15)
+SELECT CAST(rank - 1 AS INTEGER) AS position, anime_id, make_timestamp(ws_us) AS window_start,
+       make_timestamp(we_us) AS window_end, CAST(count AS BIGINT) AS count
+FROM top WHERE batch = (SELECT max(batch) FROM top)
+"""
+
+APPROX_TRENDING_HEAVY_HITTERS_SQL = with_ctes(EVENTS) + """
+SELECT anime_id, count(*) AS events FROM ok_events GROUP BY anime_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM ok_events)
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import features as fx
 from reelrank.operators import models as md
 from reelrank.operators import ratings as rt
+from reelrank.plans.sql_common import RATINGS, SPLIT, with_ctes
 from reelrank.session import reliable_checkpoint, work_path
 from reelrank.sources.stores import read_parquet, report
 from reelrank.sources.tables import read_table
@@ -179,3 +180,41 @@ def rating_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = reliable_checkpoint(scored.drop("features"))
     report("rating_model_report", model=path)
     return md.model_report(scored)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_MEANS = """
+train AS (SELECT * FROM split_ratings WHERE split = 'train'),
+held AS (SELECT * FROM split_ratings WHERE split <> 'train'),
+g AS (SELECT avg(my_score) AS g FROM train),
+item_means AS (SELECT anime_id, avg(my_score) AS m FROM train GROUP BY anime_id),
+user_means AS (SELECT username, avg(my_score) AS m FROM train GROUP BY username)
+"""
+
+ITEM_MEAN_BASELINE_SQL = with_ctes(RATINGS, SPLIT, _MEANS) + """
+SELECT h.username, h.anime_id, h.split, h.my_score, coalesce(i.m, g.g) AS prediction
+FROM held h LEFT JOIN item_means i USING (anime_id) CROSS JOIN g
+"""
+
+USER_MEAN_BASELINE_SQL = with_ctes(RATINGS, SPLIT, _MEANS) + """
+SELECT h.username, h.anime_id, h.split, h.my_score, coalesce(u.m, g.g) AS prediction
+FROM held h LEFT JOIN user_means u USING (username) CROSS JOIN g
+"""
+
+BASELINE_RMSE_SQL = with_ctes(RATINGS, SPLIT, _MEANS) + """,
+scored AS (
+  SELECT h.split, h.my_score, g.g AS global, coalesce(i.m, g.g) AS item_mean,
+         coalesce(u.m, g.g) AS user_mean
+  FROM held h LEFT JOIN item_means i USING (anime_id) LEFT JOIN user_means u USING (username)
+  CROSS JOIN g),
+long_rows AS (
+  SELECT split, my_score, 'global' AS model, global AS p FROM scored
+  UNION ALL SELECT split, my_score, 'item_mean', item_mean FROM scored
+  UNION ALL SELECT split, my_score, 'user_mean', user_mean FROM scored),
+grid AS (SELECT * FROM (VALUES ('global'), ('item_mean'), ('user_mean')) m(model),
+                       (VALUES ('validation'), ('test')) s(split))
+SELECT grid.model, grid.split, count(l.p) AS rows, sqrt(avg((l.p - l.my_score) ^ 2)) AS rmse
+FROM grid LEFT JOIN long_rows l USING (model, split)
+GROUP BY grid.model, grid.split
+"""

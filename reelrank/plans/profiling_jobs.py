@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import catalog as cat
 from reelrank.operators import profiling as prof
 from reelrank.operators import ratings as rt
+from reelrank.plans.sql_common import RATINGS, TITLES, WHOLE, with_ctes
 from reelrank.sources.tables import read_table
 
 
@@ -135,3 +136,114 @@ def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     corr = rows(correlation_matrix(spark, tables_dir), "correlation", by_table,
                 F.concat_ws(",", "x", "y"), F.lit("r"), F.col("r"))
     return reduce(DataFrame.unionByName, [sizes, summary, shares, genres, cats, hist, grid, corr])
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _describe_sql(table: str, source: str, cols: list[str]) -> str:
+    parts = [f"""SELECT '{table}' AS table_name, '{c}' AS "column", count({c}) AS count,
+       avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS stddev,
+       CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM {source}"""
+             for c in cols]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _pairs_sql(table: str, source: str, cols: list[str]) -> str:
+    parts = []
+    for i, x in enumerate(cols):
+        for y in cols[i + 1:]:
+            cx, cy = f"CAST({x} AS DOUBLE)", f"CAST({y} AS DOUBLE)"
+            den = f"sqrt(regr_sxx({cy}, {cx}) * regr_syy({cy}, {cx}))"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{x}' AS x, '{y}' AS y, "
+                f"regr_count({cy}, {cx}) AS n, "
+                f"CASE WHEN {den} = 0 THEN NULL ELSE regr_sxy({cy}, {cx}) / {den} END AS r "
+                f"FROM {source}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_TITLE_ROWS = f"title_rows AS (SELECT *, {WHOLE.format('episodes')} AS ep FROM titles)"
+_SERIES_COLS = ["ep AS episodes", "score", "scored_by", "rank", "popularity", "members",
+                "favorites"]
+_SERIES_SRC = ("(SELECT ep AS episodes, score, scored_by, rank, popularity, members, "
+               "favorites FROM title_rows)")
+
+ROW_COUNTS_SQL = with_ctes(TITLES, RATINGS) + """
+SELECT 'titles' AS name, count(*) AS rows FROM titles
+UNION ALL SELECT 'viewers', count(*) FROM viewers
+UNION ALL SELECT 'list_lines', count(*) FROM list_entries
+UNION ALL SELECT 'ratings', count(*) FROM ratings
+UNION ALL SELECT 'joined', count(*) FROM ratings r
+  JOIN viewers v ON v.username = r.username AND v.stats_episodes IS NOT NULL
+  JOIN titles t ON t.anime_id = r.anime_id
+"""
+
+DESCRIBE_COLUMNS_SQL = with_ctes(TITLES, _TITLE_ROWS) + _describe_sql(
+    "series", _SERIES_SRC, prof.SERIES_NUMERIC) + "\nUNION ALL\n" + _describe_sql(
+    "viewers", "viewers", prof.VIEWERS_NUMERIC)
+
+TYPE_SHARES_SQL = with_ctes(TITLES) + """
+SELECT type, count(*) AS titles, count(*) * 100.0 / (SELECT count(*) FROM titles) AS percent
+FROM titles GROUP BY type
+"""
+
+TOP_GENRE_STRINGS_SQL = with_ctes(TITLES) + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, genre) AS INTEGER) AS rank,
+       genre, count(*) AS titles
+FROM titles WHERE genre IS NOT NULL GROUP BY genre
+ORDER BY titles DESC, genre LIMIT 20
+"""
+
+CATEGORY_HISTOGRAMS_SQL = with_ctes(TITLES) + """
+SELECT 'source' AS "column", source AS value, count(*) AS count FROM titles GROUP BY source
+UNION ALL SELECT 'status', status, count(*) FROM titles GROUP BY status
+UNION ALL SELECT 'gender', gender, count(*) FROM viewers GROUP BY gender
+UNION ALL SELECT 'my_status', my_status, count(*) FROM list_entries GROUP BY my_status
+"""
+
+NUMERIC_HISTOGRAM_SQL = with_ctes(TITLES, RATINGS) + """,
+vals AS (SELECT 'score' AS "column", score AS value FROM titles WHERE score IS NOT NULL
+         UNION ALL SELECT 'my_score', my_score FROM ratings),
+bounds AS (SELECT "column", min(value) AS lo, max(value) AS hi FROM vals GROUP BY "column"),
+binned AS (
+  SELECT v."column",
+         CASE WHEN b.hi = b.lo THEN 1
+              ELSE least(CAST(floor((v.value - b.lo) / ((b.hi - b.lo) / 10)) AS INTEGER) + 1, 10)
+         END AS bin
+  FROM vals v JOIN bounds b USING ("column")),
+counts AS (SELECT "column", bin, count(*) AS count FROM binned GROUP BY ALL),
+grid AS (SELECT "column", lo, hi, CAST(unnest(range(1, CASE WHEN hi = lo THEN 2 ELSE 11 END))
+                                      AS INTEGER) AS bin FROM bounds)
+SELECT g."column", g.bin,
+       CASE WHEN hi = lo THEN lo ELSE lo + (g.bin - 1) * ((hi - lo) / 10) END AS lower,
+       CASE WHEN hi = lo THEN hi ELSE lo + g.bin * ((hi - lo) / 10) END AS upper,
+       coalesce(c.count, 0) AS count
+FROM grid g LEFT JOIN counts c USING ("column", bin)
+"""
+
+
+def _grid_sql(name: str, source: str, x: str, y: str) -> str:
+    def b(v, lo, hi):
+        return (f"CASE WHEN {hi} = {lo} THEN 1 ELSE least(CAST(floor(({v} - {lo}) / "
+                f"(({hi} - {lo}) / 30)) AS INTEGER) + 1, 30) END")
+    return f"""
+SELECT '{name}' AS grid, x_bin, y_bin, count(*) AS count FROM (
+  SELECT {b('x', 'x_lo', 'x_hi')} AS x_bin, {b('y', 'y_lo', 'y_hi')} AS y_bin
+  FROM (SELECT CAST({x} AS DOUBLE) AS x, CAST({y} AS DOUBLE) AS y FROM {source}
+        WHERE {x} IS NOT NULL AND {y} IS NOT NULL) p,
+       (SELECT min(CAST({x} AS DOUBLE)) AS x_lo, max(CAST({x} AS DOUBLE)) AS x_hi,
+               min(CAST({y} AS DOUBLE)) AS y_lo, max(CAST({y} AS DOUBLE)) AS y_hi
+        FROM {source} WHERE {x} IS NOT NULL AND {y} IS NOT NULL) bnd) q
+GROUP BY x_bin, y_bin"""
+
+
+DENSITY_GRID_SQL = with_ctes(TITLES, _TITLE_ROWS) + _grid_sql(
+    "popularity_episodes", "title_rows", "popularity", "ep") + "\nUNION ALL\n" + _grid_sql(
+    "meanscore_rewatched", "viewers", "stats_mean_score", "stats_rewatched")
+
+CORRELATION_MATRIX_SQL = with_ctes(TITLES, _TITLE_ROWS) + _pairs_sql(
+    "series", _SERIES_SRC, prof.SERIES_NUMERIC) + "\nUNION ALL\n" + _pairs_sql(
+    "viewers", "viewers", prof.VIEWERS_NUMERIC)
+
+REDUNDANT_COLUMN_PAIRS_SQL = (
+    "SELECT table_name, x, y, r FROM (" + CORRELATION_MATRIX_SQL + ") c WHERE abs(r) >= 0.9")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import whole_number
 from reelrank.operators import ratings as rt
+from reelrank.plans.sql_common import RATINGS, SPLIT, WHOLE, with_ctes
 from reelrank.session import work_path
 from reelrank.sources.stores import read_parquet, report, write_parquet
 from reelrank.sources.tables import read_table
@@ -94,3 +95,57 @@ def normalize_title_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = raws.join(catalog_ids, raws.anime_id == catalog_ids.cid, "left")
     return joined.select("raw", "anime_id", F.col("cid").isNotNull().alias("in_catalog"))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INGEST_LIST_ENTRIES_SQL = with_ctes(RATINGS) + """
+SELECT username, anime_id, my_score, make_timestamp(CAST(upd * 1000000 AS BIGINT)) AS last_updated
+FROM ratings
+"""
+
+LIST_ENTRY_QUARANTINE_SQL = f"""
+SELECT username, anime_id, my_score, reason FROM (
+  SELECT username, anime_id, my_score,
+         CASE WHEN username IS NULL THEN 'no_user'
+              WHEN {WHOLE.format('anime_id')} IS NULL THEN 'bad_title'
+              WHEN TRY_CAST(trim(my_score) AS DOUBLE) IS NULL THEN 'bad_score'
+              WHEN TRY_CAST(trim(my_score) AS DOUBLE) < 0
+                   OR TRY_CAST(trim(my_score) AS DOUBLE) > 10 THEN 'out_of_range'
+         END AS reason
+  FROM list_entries) q
+WHERE reason IS NOT NULL
+"""
+
+GLOBAL_MEAN_RATING_SQL = with_ctes(RATINGS) + """
+SELECT count(*) AS ratings, avg(my_score) AS mean_score FROM ratings
+"""
+
+MEAN_RATING_PER_TITLE_SQL = with_ctes(RATINGS) + """
+SELECT anime_id, count(*) AS ratings, avg(my_score) AS mean_score FROM ratings GROUP BY anime_id
+"""
+
+MEAN_RATING_PER_VIEWER_SQL = with_ctes(RATINGS) + """
+SELECT username, count(*) AS ratings, avg(my_score) AS mean_score FROM ratings GROUP BY username
+"""
+
+TITLE_COUNTERS_FROM_LISTS_SQL = with_ctes(RATINGS) + """
+SELECT anime_id, count(*) AS members,
+       count(*) FILTER (WHERE my_score > 0 AND my_score <= 10) AS scored_by,
+       count(*) FILTER (WHERE my_score = 10) AS favorites,
+       avg(my_score) FILTER (WHERE my_score > 0 AND my_score <= 10) AS score
+FROM current_entries GROUP BY anime_id
+"""
+
+HASH_SPLIT_RATINGS_SQL = with_ctes(RATINGS, SPLIT) + """
+SELECT username, anime_id, my_score, split FROM split_ratings
+"""
+
+NORMALIZE_TITLE_IDS_SQL = f"""
+WITH raws AS (SELECT anime_id AS raw FROM watch_events WHERE anime_id IS NOT NULL
+              UNION SELECT anime_id FROM list_entries WHERE anime_id IS NOT NULL),
+ids AS (SELECT DISTINCT anime_id AS cid FROM series)
+SELECT raw, {WHOLE.format('raw')} AS anime_id,
+       {WHOLE.format('raw')} IN (SELECT cid FROM ids) IS TRUE AS in_catalog
+FROM raws
+"""
