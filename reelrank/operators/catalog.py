@@ -40,16 +40,17 @@ def typed_catalog(series: DataFrame) -> DataFrame:
 
 def top_by_audience(series: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` titles with the most members, with their score."""
-    titles = distinct_titles(series).select("anime_id", "title", "members", "score")
+    titles = distinct_titles(series.select("anime_id", "title", "members", "score"))
     ranked = top_k(titles, [F.col("members").desc_nulls_last(), F.col("anime_id")], k)
     return ranked.select("rank", "anime_id", "title", "members", "score")
 
 
 def top_rated(series: DataFrame, min_audience: float = 1000, k: int = 10) -> DataFrame:
     """The ``k`` best-scored titles with members strictly above ``min_audience``."""
-    titles = (distinct_titles(series)
-              .where(F.col("members") > min_audience)
-              .select("anime_id", "title", "members", "score"))
+    # Copies of a title are identical, so the row filter may run before the
+    # de-duplication; it then reaches the Parquet scan and shrinks the shuffle.
+    titles = distinct_titles(series.where(F.col("members") > min_audience)
+                             .select("anime_id", "title", "members", "score"))
     ranked = top_k(titles, [F.col("score").desc_nulls_last(), F.col("anime_id")], k)
     return ranked.select("rank", "anime_id", "title", "members", "score")
 
@@ -60,10 +61,10 @@ def popular_fallback(series: DataFrame, k: int = 10) -> DataFrame:
     Served to viewers without a stored list; null and "Unknown" episode
     counts do not qualify.
     """
-    titles = (titles_with_episodes(series)
-              .where(F.col("episodes") > 0)
-              .select("anime_id", "title", "image_url", "episodes", "related",
-                      "genre", "favorites"))
+    titles = distinct_titles(
+        series.withColumn("episodes", whole_number("episodes"))
+        .where(F.col("episodes") > 0)
+        .select("anime_id", "title", "image_url", "episodes", "related", "genre", "favorites"))
     ranked = top_k(titles, [F.col("favorites").desc_nulls_last(), F.col("anime_id")], k)
     return ranked.select("rank", "anime_id", "title", "image_url", "episodes",
                          "related", "genre")
@@ -79,8 +80,7 @@ def exclude_blocked(df: DataFrame, terms=DEFAULT_BLOCKED, col: str = "genre") ->
 
 def blocked_genre_filter(series: DataFrame, terms=DEFAULT_BLOCKED) -> DataFrame:
     """Catalog titles whose genre names none of ``terms``."""
-    return exclude_blocked(distinct_titles(series).select("anime_id", "title", "genre"),
-                           terms)
+    return distinct_titles(exclude_blocked(series.select("anime_id", "title", "genre"), terms))
 
 
 # Display-card defaults: hosts of the old and new image servers, the
