@@ -9,7 +9,7 @@ from reelrank.operators import feed
 from reelrank.operators import serving
 from reelrank.plans.sql_common import EVENTS, REPLAY, TITLES, with_ctes
 from reelrank.session import reliable_checkpoint, work_path
-from reelrank.streaming.snapshot import read_latest_snapshot, write_snapshot
+from reelrank.streaming.snapshot import gather_top, read_latest_snapshot, write_snapshot
 from reelrank.sources.stores import read_parquet, report, write_parquet
 from reelrank.sources.tables import read_table
 
@@ -77,13 +77,12 @@ def trending_snapshot_round_trip(spark: SparkSession, tables_dir: str,
     named by its batch id and read back from the newest complete folder.
     """
     # The per-batch lists are small (k rows per batch): checkpoint them
-    # once, then find the last batch and write its snapshot from there.
+    # once, then find the last batch and gather its at most k entries.
     top = reliable_checkpoint(feed.stream_top_k_batch_scope(_events(spark, tables_dir), k))
     batch_id = top.agg(F.max("batch")).first()[0]
-    entries = top.where(F.col("batch") == batch_id)
+    entries = gather_top(top.where(F.col("batch") == batch_id), k)
     root = work_path(spark, "snapshots")
-    write_snapshot(entries.select("rank", "anime_id", "window_start", "window_end", "count"),
-                   root, int(batch_id))
+    write_snapshot(spark, entries, root, int(batch_id))
     return read_latest_snapshot(spark, root)
 
 

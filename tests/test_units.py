@@ -16,7 +16,7 @@ from reelrank.operators import profiling as prof
 from reelrank.operators import ratings as rt
 from reelrank.operators import serving as sv
 from reelrank.operators.sequence import positions_and_running_max
-from reelrank.streaming.snapshot import read_latest_snapshot, write_snapshot
+from reelrank.streaming.snapshot import gather_top, read_latest_snapshot, write_snapshot
 from tests.builders import table
 
 
@@ -223,8 +223,8 @@ def test_snapshot_round_trip(spark, scratch):
             (2, 120, dt.datetime(2026, 1, 1, 0, 10), dt.datetime(2026, 1, 1, 0, 20), 7)]
     entries = spark.createDataFrame(rows, "rank int, anime_id long, window_start timestamp, "
                                           "window_end timestamp, count long")
-    write_snapshot(entries.where("rank = 1"), scratch, 3)
-    write_snapshot(entries, scratch, 4)
+    write_snapshot(spark, gather_top(entries, 1), scratch, 3)
+    write_snapshot(spark, gather_top(entries, 15), scratch, 4)
     got = sorted(tuple(r) for r in read_latest_snapshot(spark, scratch).collect())
     assert got == [(r[0] - 1, *r[1:]) for r in rows]
 
