@@ -26,6 +26,13 @@ def titles_with_episodes(series: DataFrame) -> DataFrame:
     return distinct_titles(series).withColumn("episodes", whole_number("episodes"))
 
 
+def typed_catalog_columns() -> list[str]:
+    """Columns of the typed catalog, in order."""
+    return ["anime_id", "title", "type", "source", "status", "rating", "airing", "episodes",
+            "score", "scored_by", "popularity", "members", "favorites", "genre", "tags",
+            "image_url", "related"]
+
+
 def typed_catalog(series: DataFrame) -> DataFrame:
     """One clean row per title: counters typed, genre split into tags."""
     return distinct_titles(series).select(

@@ -136,8 +136,9 @@ def als_tune(train: DataFrame, ranks=(25,), regs=(0.1, 0.15), max_iter: int = 10
             .addGrid(als.regParam, list(regs)).build())
     evaluator = RegressionEvaluator(metricName="rmse", labelCol=LABEL,
                                     predictionCol="prediction")
+    # Grid points are fitted side by side on the same fit rows.
     tvs = TrainValidationSplit(estimator=als, estimatorParamMaps=grid, evaluator=evaluator,
-                               trainRatio=train_ratio, seed=seed)
+                               trainRatio=train_ratio, seed=seed, parallelism=len(grid))
     fitted = tvs.fit(int_ids(train.select("user_id", "anime_id", LABEL)))
     metrics = list(fitted.validationMetrics)
     best = min(range(len(metrics)), key=lambda i: metrics[i])

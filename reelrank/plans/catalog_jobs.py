@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.functions.parsing import split_tags
 from reelrank.operators import catalog as cat
 from reelrank.plans.sql_common import TITLES, WHOLE, with_ctes
 from reelrank.session import work_path
+from reelrank.sources.files import read_csv, write_csv
 from reelrank.sources.stores import read_parquet, report, write_parquet
 from reelrank.sources.tables import read_table
 
@@ -26,6 +28,24 @@ def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed
 
 
+TYPED_CATALOG_CSV_SCHEMA = (
+    "anime_id BIGINT, title STRING, type STRING, source STRING, status STRING, rating STRING, "
+    "airing BOOLEAN, episodes BIGINT, score DOUBLE, scored_by DOUBLE, popularity DOUBLE, "
+    "members DOUBLE, favorites DOUBLE, genre STRING, image_url STRING, related STRING")
+
+
+def catalog_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the typed catalog as CSV and load it back with its schema.
+
+    Tags are not a CSV field; they are derived again from the genre text
+    on load, as ingestion does.
+    """
+    typed = cat.typed_catalog(read_table(spark, tables_dir, "series")).drop("tags")
+    path = write_csv(typed, work_path(spark, "catalog_csv"))
+    loaded = read_csv(spark, path, TYPED_CATALOG_CSV_SCHEMA)
+    return loaded.withColumn("tags", split_tags("genre")).select(*cat.typed_catalog_columns())
+
+
 def top_by_audience(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten titles with the largest audience (members), with their score."""
     return cat.top_by_audience(read_table(spark, tables_dir, "series"), k)
@@ -100,6 +120,8 @@ SELECT anime_id,
 FROM (SELECT *, regexp_replace(title, '&#039;?', '''', 'g') AS d FROM titles) t
 """
 
+CATALOG_CSV_ROUND_TRIP_SQL = INGEST_CATALOG_SQL
+
 BLOCKED_GENRE_FILTER_SQL = with_ctes(TITLES) + """
 SELECT anime_id, title, genre FROM titles
 WHERE genre IS NULL OR NOT (contains(genre, 'Hentai') OR contains(genre, 'hentai'))

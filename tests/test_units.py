@@ -242,3 +242,17 @@ def test_positions_and_running_max_match_brute_force(spark):
             best = v if best is None else max(best, v)
         want[k] = (i, best)
     assert got == want
+
+
+def test_csv_dialect_round_trip(spark, scratch):
+    # Made-up text with the awkward cases: empty versus null, quotes,
+    # commas, line breaks, blanks at the edges and non-ASCII.
+    rows = [(1, "", None, " padded ", 'say "hi", then\nleave', "キ☆"),
+            (2, None, "", ",", '""', "\\N-ish")]
+    schema = "id int, a string, b string, c string, d string, e string"
+    from reelrank.sources.files import read_csv, read_csv_text, write_csv
+    write_csv(spark.createDataFrame(rows, schema), scratch + "/csv")
+    back = sorted(tuple(r) for r in read_csv(spark, scratch + "/csv", schema).collect())
+    assert back == rows
+    text = read_csv_text(spark, scratch + "/csv")
+    assert [f.dataType.simpleString() for f in text.schema.fields] == ["string"] * 6
