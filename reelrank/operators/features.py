@@ -106,8 +106,15 @@ def tag_vocabulary(titles: DataFrame) -> DataFrame:
                          "occurrences", "titles")
 
 
-def _vocabulary_list(titles: DataFrame) -> list[str]:
-    rows = tag_vocabulary(titles).select("slot", "tag").collect()
+# Largest tag vocabulary gathered to build vectors; a genre field holds a
+# few dozen tags, so a larger one means the field is not a tag list.
+MAX_VOCABULARY = 1 << 16
+
+
+def _vocabulary_list(titles: DataFrame, limit: int = MAX_VOCABULARY) -> list[str]:
+    rows = tag_vocabulary(titles).where(F.col("slot") <= limit).select("slot", "tag").collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} distinct genre tags; not a tag vocabulary")
     return [r["tag"] for r in sorted(rows, key=lambda r: r["slot"])]
 
 

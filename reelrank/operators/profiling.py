@@ -32,12 +32,23 @@ def long_numeric(df: DataFrame, cols: list[str], label: str | None = None) -> Da
 
 
 def describe_columns(df: DataFrame, cols: list[str], label: str) -> DataFrame:
-    """Non-null count, mean, sample deviation, min and max per column."""
-    return (long_numeric(df, cols, label)
-            .groupBy("table_name", "column")
-            .agg(F.count("value").alias("count"), F.avg("value").alias("mean"),
-                 F.stddev_samp("value").alias("stddev"),
-                 F.min("value").alias("min"), F.max("value").alias("max")))
+    """Non-null count, mean, sample deviation, min and max per column.
+
+    One aggregate computes every statistic of every column in a single
+    pass; its one-row result is then turned into one row per column.
+    """
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.col(c).cast("double")
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"),
+                 F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
+                 F.max(v).alias(f"hi{i}")]
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("count"),
+                                 F.col(f"a{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
+                                 F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
+                        for i, c in enumerate(cols)])
+    return df.agg(*aggs).select(F.inline(entries)).select(
+        F.lit(label).alias("table_name"), "column", "count", "mean", "stddev", "min", "max")
 
 
 def value_shares(df: DataFrame, col: str, count_name: str = "titles") -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.operators import catalog as cat
 from reelrank.operators import features as fx
 from reelrank.operators import ratings as rt
 from reelrank.plans.sql_common import TITLES, WHOLE, with_ctes
+from reelrank.session import reliable_checkpoint
 from reelrank.sources.stores import report
 from reelrank.sources.tables import read_table
 
@@ -40,9 +40,13 @@ def build_item_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_item_profiles_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title vectors by the cleaned recipe (airing and aired one-hots,
-    duration minutes, first-aired year)."""
-    items = fx.item_profiles(_series(spark, tables_dir), "cleaned")
-    return items.select("anime_id", fx.as_array("features").alias("features"))
+    duration minutes, first-aired year).
+
+    The aired text is nearly unique per title, so its one-hot block is as
+    wide as the catalog: vectors are kept as ML vectors, sparse where that
+    is smaller, rather than expanded to dense arrays.
+    """
+    return fx.item_profiles(_series(spark, tables_dir), "cleaned").select("anime_id", "features")
 
 
 def build_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,12 +92,13 @@ def assemble_training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_cleaned_training_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned-recipe preprocessing job: records of rating, account and
-    title vectors, with the record count reported."""
-    frame = _frame(spark, tables_dir, "cleaned").withColumn("features", fx.as_array("features"))
-    records = frame.select("user_id", "anime_id", "my_score", "split", "features")
-    report("prepare_cleaned_training_records", records=records.count(),
-           width=records.select(F.max(F.size("features"))).first()[0])
+    """The cleaned-recipe preprocessing job: records of rating and the
+    account vector followed by the title vector (ML vectors, sparse where
+    smaller), checkpointed once and counted."""
+    records = _frame(spark, tables_dir, "cleaned").select(
+        "user_id", "anime_id", "my_score", "split", "features")
+    records = reliable_checkpoint(records)
+    report("prepare_cleaned_training_records", records=records.count())
     return records
 
 
