@@ -77,7 +77,7 @@ def approx_trending_heavy_hitters(spark: SparkSession, tables_dir: str,
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 INGEST_VIEWERS_SQL = "SELECT user_id, username, " + ", ".join(
     f"CAST({c} AS DOUBLE) AS {c}" for c in VIEWER_COUNTERS) + """

@@ -73,7 +73,7 @@ def blocked_genre_filter(spark: SparkSession, tables_dir: str,
     return cat.blocked_genre_filter(read_table(spark, tables_dir, "series"), terms)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 INGEST_CATALOG_SQL = with_ctes(TITLES) + f"""
 SELECT anime_id, title, type, source, status, rating, airing,

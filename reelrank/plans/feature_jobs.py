@@ -102,7 +102,7 @@ def prepare_cleaned_training_records(spark: SparkSession, tables_dir: str) -> Da
     return records
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 def _long_categories(source: str) -> str:
     return "\nUNION ALL ".join(

@@ -86,7 +86,7 @@ def trending_snapshot_round_trip(spark: SparkSession, tables_dir: str,
     return read_latest_snapshot(spark, root)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 INGEST_WATCH_EVENTS_SQL = with_ctes(EVENTS) + """
 SELECT timezone('UTC', time) AS time, timezone('UTC', received_at) AS received_at, source_file,

@@ -182,7 +182,7 @@ def rating_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.model_report(scored)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 _MEANS = """
 train AS (SELECT * FROM split_ratings WHERE split = 'train'),

@@ -138,7 +138,7 @@ def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [sizes, summary, shares, genres, cats, hist, grid, corr])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 def _describe_sql(table: str, source: str, cols: list[str]) -> str:
     parts = [f"""SELECT '{table}' AS table_name, '{c}' AS "column", count({c}) AS count,

@@ -97,7 +97,7 @@ def normalize_title_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 INGEST_LIST_ENTRIES_SQL = with_ctes(RATINGS) + """
 SELECT username, anime_id, my_score, make_timestamp(CAST(upd * 1000000 AS BIGINT)) AS last_updated

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL that tests compare jobs with.
+"""Shared pieces of the DuckDB SQL that states each result; tests compare jobs with it.
 
 The views are the input tables under their own names.  Timestamps are
 returned as naive UTC values, as Spark returns them in a UTC session.
