@@ -121,21 +121,24 @@ def density_grid(df: DataFrame, x: str, y: str, name: str, bins: int = 30) -> Da
 def correlation_matrix(df: DataFrame, cols: list[str], label: str) -> DataFrame:
     """Pearson r and row count for every unordered pair of ``cols``.
 
-    One pass: every pair's co-moments are aggregates of a single ``agg``,
-    turned into one row per pair afterwards.
+    Each row is turned into one (pair, x, y) row per pair inside the scan
+    stage and aggregated there before the shuffle, so only a few rows per
+    pair and task move; one small aggregate serves every pair.
     """
     pairs = list(combinations(cols, 2))
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        cx, cy = F.col(x).cast("double"), F.col(y).cast("double")
-        aggs += [pair_count(cx, cy).alias(f"n{i}"), pearson(cx, cy).alias(f"r{i}")]
-    wide = df.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                                 F.col(f"n{i}").cast("bigint").alias("n"),
-                                 F.col(f"r{i}").alias("r"))
-                        for i, (x, y) in enumerate(pairs)])
-    return wide.select(F.inline(entries)).select(
-        F.lit(label).alias("table_name"), "x", "y", "n", "r")
+    per_pair = F.array(*[F.struct(F.lit(i).alias("pair"),
+                                  F.col(x).cast("double").alias("x"),
+                                  F.col(y).cast("double").alias("y"))
+                         for i, (x, y) in enumerate(pairs)])
+    names = df.sparkSession.createDataFrame(
+        [(i, x, y) for i, (x, y) in enumerate(pairs)], "pair INT, x_name STRING, y_name STRING")
+    stats = (df.select(F.inline(per_pair))
+             .groupBy("pair")
+             .agg(pair_count(F.col("x"), F.col("y")).cast("bigint").alias("n"),
+                  pearson(F.col("x"), F.col("y")).alias("r")))
+    return (names.join(stats, "pair")
+            .select(F.lit(label).alias("table_name"), F.col("x_name").alias("x"),
+                    F.col("y_name").alias("y"), "n", "r"))
 
 
 def redundant_pairs(corr: DataFrame, threshold: float = 0.9) -> DataFrame:
