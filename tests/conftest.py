@@ -20,8 +20,9 @@ def spark():
     from reelrank.session import build_session
 
     session = build_session("local[*]", app_name="reelrank-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reelrank-tests-"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
