@@ -213,3 +213,19 @@ SELECT anime_id,
        CAST(list_filter(range(len(features)), lambda i: features[i + 1] <> 0) AS INTEGER[]) AS indices
 FROM item_vectors
 """
+
+_CLEAN_USER_REQUIRED = ["user_id", "username", "gender"] + fx.CLEANED_USER_COUNTERS
+_CLEAN_USER_FILTER = " AND ".join(f"{c} IS NOT NULL" for c in _CLEAN_USER_REQUIRED)
+_CLEAN_USER_LIST = ", ".join(f"CAST({c} AS DOUBLE)" for c in fx.CLEANED_USER_COUNTERS)
+
+BUILD_USER_PROFILES_CLEANED_SQL = f"""
+WITH kept AS (SELECT * FROM viewers WHERE {_CLEAN_USER_FILTER}),
+idx AS (SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) - 1 AS idx
+        FROM kept GROUP BY gender),
+size AS (SELECT count(*) - 1 AS n FROM idx)
+SELECT k.user_id, k.username,
+       list_concat(list_transform(range((SELECT n FROM size)),
+                                  lambda j: CASE WHEN j = i.idx THEN 1.0 ELSE 0.0 END),
+                   [{_CLEAN_USER_LIST}]) AS features
+FROM kept k JOIN idx i USING (gender)
+"""
