@@ -62,9 +62,13 @@ def popular_fallback(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return cat.popular_fallback(read_table(spark, tables_dir, "series"), k)
 
 
-def catalog_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Display-card fields per title: short decoded title, image, link, two tags."""
-    return cat.catalog_cards(read_table(spark, tables_dir, "series"))
+def catalog_cards(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
+    """Display-card fields per title: short decoded title, image, link, two tags.
+
+    ``settings`` override the image hosts, placeholder image, site address,
+    title length and default tag (see ``operators.catalog.CARD_DEFAULTS``).
+    """
+    return cat.catalog_cards(read_table(spark, tables_dir, "series"), **settings)
 
 
 def blocked_genre_filter(spark: SparkSession, tables_dir: str,

@@ -160,21 +160,23 @@ def recommend_all_users(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 
 # ---------------------------------------------------------------- blend, report
 
-def blend_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def blend_predictions(spark: SparkSession, tables_dir: str,
+                      weights=md.BLEND_WEIGHTS) -> DataFrame:
     """The five model predictions and their weighted blend per held-out pair
-    that the factor model keeps."""
+    that the factor model keeps (weights of p0..p4, default 0.1 x 4, 0.6)."""
     frame = _frame(spark, tables_dir)
-    scored, _ = md.score_models(frame, _als_train(spark, tables_dir))
+    scored, _ = md.score_models(frame, _als_train(spark, tables_dir), weights)
     return scored.where("als_kept").select(
         "user_id", "anime_id", "split", "my_score", "p0", "p1", "p2", "p3", "p4", "prediction")
 
 
-def rating_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rating_model_report(spark: SparkSession, tables_dir: str,
+                        weights=md.BLEND_WEIGHTS) -> DataFrame:
     """The whole experiment: every model's validation RMSE with its row
     count, and the blend's test RMSE.  The split frame is checkpointed once
     and shared by every model; the fitted ALS model is saved."""
     frame = _frame(spark, tables_dir)
-    scored, als = md.score_models(frame, _als_train(spark, tables_dir))
+    scored, als = md.score_models(frame, _als_train(spark, tables_dir), weights)
     path = work_path(spark, "report_als_model")
     als.write().overwrite().save(path)
     scored = reliable_checkpoint(scored.drop("features"))
