@@ -54,6 +54,36 @@ def orphan_list_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
         summary(unknown_title, "unknown_title", "anime_id"))
 
 
+def catalog_counter_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog's scraped counters next to those recounted from lists.
+
+    One row per catalog title: members, scored_by, favorites and score as
+    scraped, and as recounted from current list entries (entries, entries
+    with a real score, perfect scores, mean real score; 0 and null for a
+    title nobody lists), with the member and score gaps.  Large gaps flag
+    stale scrapes or lists exported from another site snapshot.
+    """
+    current = rt.current_entries(read_table(spark, tables_dir, "list_entries"))
+    real = rt.real_score("my_score")
+    counts = current.groupBy("anime_id").agg(
+        F.count("*").alias("list_members"),
+        F.count_if(real).alias("list_scored_by"),
+        F.count_if(F.col("my_score") == 10).alias("list_favorites"),
+        F.avg(F.when(real, F.col("my_score"))).alias("list_score"))
+    titles = cat.distinct_titles(read_table(spark, tables_dir, "series").select(
+        "anime_id", "members", "scored_by", "favorites", "score"))
+    joined = titles.join(counts, "anime_id", "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "anime_id", "members", "scored_by", "favorites", "score",
+        F.coalesce("list_members", zero).alias("list_members"),
+        F.coalesce("list_scored_by", zero).alias("list_scored_by"),
+        F.coalesce("list_favorites", zero).alias("list_favorites"),
+        "list_score",
+        (F.col("members") - F.coalesce("list_members", zero)).alias("members_gap"),
+        (F.col("score") - F.col("list_score")).alias("score_gap"))
+
+
 def approx_title_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct viewers listing each title (HyperLogLog++)."""
     lines = (read_table(spark, tables_dir, "list_entries")
@@ -91,3 +121,19 @@ UNION ALL
 SELECT 'unknown_title', count(*), count(DISTINCT anime_id)
 FROM ratings WHERE anime_id NOT IN (SELECT anime_id FROM titles)
 """
+
+CATALOG_COUNTER_DRIFT_SQL = with_ctes(TITLES, RATINGS) + """,
+counts AS (
+  SELECT anime_id, count(*) AS list_members,
+         count(*) FILTER (WHERE my_score > 0 AND my_score <= 10) AS list_scored_by,
+         count(*) FILTER (WHERE my_score = 10) AS list_favorites,
+         avg(my_score) FILTER (WHERE my_score > 0 AND my_score <= 10) AS list_score
+  FROM current_entries GROUP BY anime_id)
+SELECT t.anime_id, t.members, t.scored_by, t.favorites, t.score,
+       coalesce(c.list_members, 0) AS list_members,
+       coalesce(c.list_scored_by, 0) AS list_scored_by,
+       coalesce(c.list_favorites, 0) AS list_favorites, c.list_score,
+       t.members - coalesce(c.list_members, 0) AS members_gap,
+       t.score - c.list_score AS score_gap
+FROM titles t LEFT JOIN counts c USING (anime_id)
+"""
