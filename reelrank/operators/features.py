@@ -74,9 +74,25 @@ def one_hot_positions(titles: DataFrame, cols: list[str] = ITEM_CATEGORIES) -> D
                     F.when(F.col("idx") < F.col("size"), F.col("idx")).cast("int").alias("hot")))
 
 
-def _encoder_stages(df: DataFrame, cols: list[str], handle_invalid: str = "error"):
+# Most labels a category column may have: the indexer gathers its labels
+# to build the encoding.
+MAX_CATEGORY_LABELS = 1 << 20
+
+
+def _check_label_counts(df: DataFrame, cols: list[str], limit: int) -> None:
+    """Fail clearly when a category column has more labels than can be
+    gathered; one approximate count per column, in a single pass."""
+    counts = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
+    wide = {c: counts[c] for c in cols if counts[c] > limit}
+    if wide:
+        raise ValueError(f"too many category labels to one-hot encode: {wide}")
+
+
+def _encoder_stages(df: DataFrame, cols: list[str], handle_invalid: str = "error",
+                    max_labels: int = MAX_CATEGORY_LABELS):
     """Fitted indexers plus one-hot encoders for the columns with at least
     two values (a single-valued column contributes an empty block)."""
+    _check_label_counts(df, cols, max_labels)
     indexer = StringIndexer(inputCols=cols, outputCols=[f"{c}_idx" for c in cols],
                             stringOrderType="frequencyDesc",
                             handleInvalid=handle_invalid).fit(df)

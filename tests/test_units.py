@@ -256,3 +256,17 @@ def test_csv_dialect_round_trip(spark, scratch):
     assert back == rows
     text = read_csv_text(spark, scratch + "/csv")
     assert [f.dataType.simpleString() for f in text.schema.fields] == ["string"] * 6
+
+
+def test_too_many_category_labels_fail_clearly(spark):
+    df = spark.range(50).selectExpr("CAST(id AS STRING) AS c")
+    with pytest.raises(ValueError, match="too many category labels"):
+        fx._encoder_stages(df, ["c"], max_labels=10)
+
+
+def test_checkpoint_root_and_work_paths(spark):
+    from reelrank.session import checkpoint_root, work_path
+
+    root = checkpoint_root(spark)
+    a, b = work_path(spark, "job"), work_path(spark, "job")
+    assert a != b and a.startswith(root + "/reelrank/job/")
