@@ -270,3 +270,14 @@ def test_checkpoint_root_and_work_paths(spark):
     root = checkpoint_root(spark)
     a, b = work_path(spark, "job"), work_path(spark, "job")
     assert a != b and a.startswith(root + "/reelrank/job/")
+
+
+def test_job_table_and_command_line(capsys):
+    from reelrank.__main__ import main
+    from reelrank.jobs import all_jobs
+
+    jobs = all_jobs()
+    assert "trending_answer" in jobs and "rating_model_report" in jobs and len(jobs) >= 60
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(jobs)
