@@ -18,23 +18,37 @@ RECS_SCHEMA = "user_id BIGINT, recommendations ARRAY<STRUCT<anime_id: INT, ratin
 
 
 def _split_ratings(spark, tables_dir):
+    """Ratings with their split, as a lazy plan (for jobs that run one query)."""
     return rt.hash_split(rt.ratings(read_table(spark, tables_dir, "list_entries")))
 
 
-def _ratings_by_account(spark, tables_dir, split=True):
+def _shared_split(spark, tables_dir):
+    """Ratings with their split, merged once and kept in the shared checkpoint
+    folder: for jobs that fit models and then score, as separate Spark
+    queries, over the same ratings (otherwise each query would merge the
+    list entries again)."""
+    return reliable_checkpoint(_split_ratings(spark, tables_dir).select(
+        "username", "anime_id", "my_score", "split"))
+
+
+def _attach_accounts(spark, tables_dir, ratings):
     """Ratings attached to every account with the same exact name."""
-    ratings = (_split_ratings(spark, tables_dir) if split
-               else rt.ratings(read_table(spark, tables_dir, "list_entries")))
     accounts = read_table(spark, tables_dir, "viewers").select("user_id", "username")
     return ratings.join(accounts, "username")
 
 
-def _frame(spark, tables_dir):
+def _ratings_by_account(spark, tables_dir, split=True):
+    ratings = (_shared_split(spark, tables_dir) if split
+               else rt.ratings(read_table(spark, tables_dir, "list_entries")))
+    return _attach_accounts(spark, tables_dir, ratings)
+
+
+def _frame(spark, tables_dir, split=None):
     """The raw-recipe training frame, split, checkpointed once for reuse."""
     users = fx.user_profiles(read_table(spark, tables_dir, "viewers"), "raw")
     items = fx.item_profiles(read_table(spark, tables_dir, "series"), "raw")
-    frame = fx.training_frame(_split_ratings(spark, tables_dir), users, items)
-    return reliable_checkpoint(frame)
+    ratings = split if split is not None else _split_ratings(spark, tables_dir)
+    return reliable_checkpoint(fx.training_frame(ratings, users, items))
 
 
 HELD_COLS = ["user_id", "anime_id", "split", "my_score", "prediction"]
@@ -99,8 +113,9 @@ def linear_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- factor model
 
-def _als_train(spark, tables_dir):
-    return _ratings_by_account(spark, tables_dir).where(F.col("split") == "train")
+def _als_train(spark, tables_dir, split=None):
+    ratings = split if split is not None else _split_ratings(spark, tables_dir)
+    return _attach_accounts(spark, tables_dir, ratings).where(F.col("split") == "train")
 
 
 def als_fit_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +137,7 @@ def als_predict_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def als_grid_tune(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE of each ALS grid point (regularization 0.1 and 0.15) on an 80/20
     split of the train rows, and the chosen point."""
-    return md.als_tune(_als_train(spark, tables_dir))
+    return md.als_tune(_als_train(spark, tables_dir, _shared_split(spark, tables_dir)))
 
 
 def model_store_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,8 +179,9 @@ def blend_predictions(spark: SparkSession, tables_dir: str,
                       weights=md.BLEND_WEIGHTS) -> DataFrame:
     """The five model predictions and their weighted blend per held-out pair
     that the factor model keeps (weights of p0..p4, default 0.1 x 4, 0.6)."""
-    frame = _frame(spark, tables_dir)
-    scored, _ = md.score_models(frame, _als_train(spark, tables_dir), weights)
+    split = _shared_split(spark, tables_dir)
+    frame = _frame(spark, tables_dir, split)
+    scored, _ = md.score_models(frame, _als_train(spark, tables_dir, split), weights)
     return scored.where("als_kept").select(
         "user_id", "anime_id", "split", "my_score", "p0", "p1", "p2", "p3", "p4", "prediction")
 
@@ -175,8 +191,9 @@ def rating_model_report(spark: SparkSession, tables_dir: str,
     """The whole experiment: every model's validation RMSE with its row
     count, and the blend's test RMSE.  The split frame is checkpointed once
     and shared by every model; the fitted ALS model is saved."""
-    frame = _frame(spark, tables_dir)
-    scored, als = md.score_models(frame, _als_train(spark, tables_dir), weights)
+    split = _shared_split(spark, tables_dir)
+    frame = _frame(spark, tables_dir, split)
+    scored, als = md.score_models(frame, _als_train(spark, tables_dir, split), weights)
     path = work_path(spark, "report_als_model")
     als.write().overwrite().save(path)
     scored = reliable_checkpoint(scored.drop("features"))
