@@ -281,3 +281,10 @@ def test_job_table_and_command_line(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.splitlines()
     assert len(listed) == len(jobs)
+
+
+def test_positions_with_more_ranges_than_keys(spark):
+    df = spark.createDataFrame([("b", 5), ("a", None), ("d", 1), ("c", 9)], "key string, value long")
+    got = sorted((r.key, r.position, r.running_max)
+                 for r in positions_and_running_max(df, "key", "value", num_ranges=64).collect())
+    assert got == [("a", 0, None), ("b", 1, 5), ("c", 2, 9), ("d", 3, 9)]
