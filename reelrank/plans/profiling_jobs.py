@@ -1,7 +1,15 @@
-"""Profiling jobs over the catalog, viewers and ratings."""
+"""Profiling jobs over the catalog, viewers and ratings.
+
+Each report section is computed from prepared inputs: distinct titles
+(episodes read as a number), viewer rows, raw export lines and ratings.
+A single section job prepares them lazily; the whole report prepares them
+once and checkpoints the two derived ones, so the catalog de-duplication
+and the list-entry merge run once for all sections.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,87 +19,118 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import profiling as prof
 from reelrank.operators import ratings as rt
 from reelrank.plans.sql_common import RATINGS, TITLES, WHOLE, with_ctes
+from reelrank.session import reliable_checkpoint
 from reelrank.sources.tables import read_table
 
 
-def _titles(spark, tables_dir):
-    return cat.titles_with_episodes(read_table(spark, tables_dir, "series"))
-
+@dataclass(frozen=True)
+class Inputs:
+    titles: DataFrame
+    viewers: DataFrame
+    lines: DataFrame
+    ratings: DataFrame
 
-def _viewers(spark, tables_dir):
-    return read_table(spark, tables_dir, "viewers")
 
-
-def _ratings(spark, tables_dir):
-    return rt.ratings(read_table(spark, tables_dir, "list_entries"))
+def _inputs(spark: SparkSession, tables_dir: str, shared: bool = False) -> Inputs:
+    titles = cat.titles_with_episodes(read_table(spark, tables_dir, "series"))
+    lines = read_table(spark, tables_dir, "list_entries")
+    ratings = rt.ratings(lines)
+    if shared:
+        titles, ratings = reliable_checkpoint(titles), reliable_checkpoint(ratings)
+    return Inputs(titles, read_table(spark, tables_dir, "viewers"), lines, ratings)
 
 
-def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Titles, viewers, export lines, ratings, and ratings joined to a usable
-    account (non-null episode count) and a catalog title."""
-    titles = _titles(spark, tables_dir)
-    viewers = _viewers(spark, tables_dir)
-    lines = read_table(spark, tables_dir, "list_entries")
-    ratings = _ratings(spark, tables_dir)
-    usable = viewers.where(F.col("stats_episodes").isNotNull()).select("username")
-    joined = (ratings.join(usable, "username")
-              .join(titles.select("anime_id"), "anime_id"))
+def _row_counts(inp: Inputs) -> DataFrame:
+    usable = inp.viewers.where(F.col("stats_episodes").isNotNull()).select("username")
+    joined = (inp.ratings.join(usable, "username")
+              .join(inp.titles.select("anime_id"), "anime_id"))
 
     def one(name, df):
         return df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("name"), "rows")
 
-    parts = [one("titles", titles), one("viewers", viewers), one("list_lines", lines),
-             one("ratings", ratings), one("joined", joined)]
+    parts = [one("titles", inp.titles), one("viewers", inp.viewers),
+             one("list_lines", inp.lines), one("ratings", inp.ratings), one("joined", joined)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _describe(inp: Inputs) -> DataFrame:
+    return prof.describe_columns(inp.titles, prof.SERIES_NUMERIC, "series").unionByName(
+        prof.describe_columns(inp.viewers, prof.VIEWERS_NUMERIC, "viewers"))
+
+
+def _type_shares(inp: Inputs) -> DataFrame:
+    return prof.value_shares(inp.titles, "type").select("type", "titles", "percent")
+
+
+def _top_genres(inp: Inputs, k: int = 20) -> DataFrame:
+    return prof.top_values(inp.titles, "genre", k)
+
+
+def _categories(inp: Inputs) -> DataFrame:
+    parts = [prof.category_histogram(inp.titles, "source"),
+             prof.category_histogram(inp.titles, "status"),
+             prof.category_histogram(inp.viewers, "gender"),
+             prof.category_histogram(inp.lines, "my_status")]
     return reduce(DataFrame.unionByName, parts)
 
 
+def _histogram(inp: Inputs, bins: int = 10) -> DataFrame:
+    scores = prof.long_numeric(inp.titles, ["score"])
+    mine = prof.long_numeric(inp.ratings, ["my_score"])
+    return prof.numeric_histogram(scores.unionByName(mine), bins)
+
+
+def _grids(inp: Inputs, bins: int = 30) -> DataFrame:
+    return prof.density_grid(inp.titles, "popularity", "episodes", "popularity_episodes",
+                             bins).unionByName(
+        prof.density_grid(inp.viewers, "stats_mean_score", "stats_rewatched",
+                          "meanscore_rewatched", bins))
+
+
+def _correlations(inp: Inputs) -> DataFrame:
+    return prof.correlation_matrix(inp.titles, prof.SERIES_NUMERIC, "series").unionByName(
+        prof.correlation_matrix(inp.viewers, prof.VIEWERS_NUMERIC, "viewers"))
+
+
+def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles, viewers, export lines, ratings, and ratings joined to a usable
+    account (non-null episode count) and a catalog title."""
+    return _row_counts(_inputs(spark, tables_dir))
+
+
 def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min and max of each numeric column."""
-    return prof.describe_columns(_titles(spark, tables_dir), prof.SERIES_NUMERIC, "series") \
-        .unionByName(prof.describe_columns(_viewers(spark, tables_dir),
-                                           prof.VIEWERS_NUMERIC, "viewers"))
+    return _describe(_inputs(spark, tables_dir))
 
 
 def type_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles and percent of all titles per format type."""
-    return prof.value_shares(_titles(spark, tables_dir), "type").select("type", "titles", "percent")
+    return _type_shares(_inputs(spark, tables_dir))
 
 
 def top_genre_strings(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The commonest whole genre strings (tag combinations), top 20."""
-    return prof.top_values(_titles(spark, tables_dir), "genre", k)
+    return _top_genres(_inputs(spark, tables_dir), k)
 
 
 def category_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency tables of source, status, gender and list status codes."""
-    titles = _titles(spark, tables_dir)
-    parts = [prof.category_histogram(titles, "source"),
-             prof.category_histogram(titles, "status"),
-             prof.category_histogram(_viewers(spark, tables_dir), "gender"),
-             prof.category_histogram(read_table(spark, tables_dir, "list_entries"), "my_status")]
-    return reduce(DataFrame.unionByName, parts)
+    return _categories(_inputs(spark, tables_dir))
 
 
 def numeric_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """Ten-bin histograms of catalog score and of rating scores."""
-    scores = prof.long_numeric(_titles(spark, tables_dir), ["score"])
-    mine = prof.long_numeric(_ratings(spark, tables_dir), ["my_score"])
-    return prof.numeric_histogram(scores.unionByName(mine), bins)
+    return _histogram(_inputs(spark, tables_dir), bins)
 
 
 def density_grid(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
     """30 x 30 counts behind two scatter plots."""
-    return prof.density_grid(_titles(spark, tables_dir), "popularity", "episodes",
-                             "popularity_episodes", bins).unionByName(
-        prof.density_grid(_viewers(spark, tables_dir), "stats_mean_score", "stats_rewatched",
-                          "meanscore_rewatched", bins))
+    return _grids(_inputs(spark, tables_dir), bins)
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson r of every numeric column pair per table, nulls dropped per pair."""
-    return prof.correlation_matrix(_titles(spark, tables_dir), prof.SERIES_NUMERIC, "series") \
-        .unionByName(prof.correlation_matrix(_viewers(spark, tables_dir),
-                                             prof.VIEWERS_NUMERIC, "viewers"))
+    return _correlations(_inputs(spark, tables_dir))
 
 
 def redundant_column_pairs(spark: SparkSession, tables_dir: str,
@@ -107,6 +146,8 @@ def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes, summary, type_shares, top_genres, categories, histogram,
     grid, correlation.
     """
+    inp = _inputs(spark, tables_dir, shared=True)
+
     def rows(df, section, table, subject, detail, value):
         return df.select(F.lit(section).alias("section"),
                          table.cast("string").alias("table_name"),
@@ -115,25 +156,24 @@ def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                          value.cast("double").alias("value"))
 
     every, series, by_table = F.lit("all"), F.lit("series"), F.col("table_name")
-    sizes = rows(row_counts(spark, tables_dir), "sizes", every, F.col("name"),
-                 F.lit(None), F.col("rows"))
-    desc = describe_columns(spark, tables_dir).select(
+    sizes = rows(_row_counts(inp), "sizes", every, F.col("name"), F.lit(None), F.col("rows"))
+    desc = _describe(inp).select(
         "table_name", "column", *[F.col(c).cast("double").alias(c)
                                   for c in ("count", "mean", "stddev", "min", "max")])
     summary = desc.unpivot(["table_name", "column"], ["count", "mean", "stddev", "min", "max"],
                            "stat", "v")
     summary = rows(summary, "summary", by_table, F.col("column"), F.col("stat"), F.col("v"))
-    shares = rows(type_shares(spark, tables_dir), "type_shares", series, F.col("type"),
+    shares = rows(_type_shares(inp), "type_shares", series, F.col("type"),
                   F.lit("percent"), F.col("percent"))
-    genres = rows(top_genre_strings(spark, tables_dir), "top_genres", series, F.col("genre"),
+    genres = rows(_top_genres(inp), "top_genres", series, F.col("genre"),
                   F.col("rank"), F.col("titles"))
-    cats = rows(category_histograms(spark, tables_dir), "categories", every, F.col("column"),
+    cats = rows(_categories(inp), "categories", every, F.col("column"),
                 F.col("value"), F.col("count"))
-    hist = rows(numeric_histogram(spark, tables_dir), "histogram", every, F.col("column"),
+    hist = rows(_histogram(inp), "histogram", every, F.col("column"),
                 F.col("bin"), F.col("count"))
-    grid = rows(density_grid(spark, tables_dir), "grid", every, F.col("grid"),
+    grid = rows(_grids(inp), "grid", every, F.col("grid"),
                 F.concat_ws(",", "x_bin", "y_bin"), F.col("count"))
-    corr = rows(correlation_matrix(spark, tables_dir), "correlation", by_table,
+    corr = rows(_correlations(inp), "correlation", by_table,
                 F.concat_ws(",", "x", "y"), F.lit("r"), F.col("r"))
     return reduce(DataFrame.unionByName, [sizes, summary, shares, genres, cats, hist, grid, corr])
 
