@@ -1,4 +1,5 @@
-"""Physical plans: no Python evaluation, pruned scans, pushed filters, bounded top-k."""
+"""Physical plans: no Python evaluation or pair products, pruned scans, pushed
+filters, bounded top-k."""
 
 import contextlib
 import io
@@ -19,12 +20,16 @@ PURE_JOBS = [
     profiling_jobs.row_counts, profiling_jobs.describe_columns, profiling_jobs.type_shares,
     profiling_jobs.top_genre_strings, profiling_jobs.category_histograms,
     profiling_jobs.numeric_histogram, profiling_jobs.density_grid,
-    profiling_jobs.correlation_matrix, serving_jobs.lookup_resolution,
+    profiling_jobs.correlation_matrix, profiling_jobs.redundant_column_pairs,
+    serving_jobs.lookup_resolution, serving_jobs.duplicate_usernames,
     serving_jobs.cold_start_lookups, serving_jobs.flatten_saved_lists,
     feed_jobs.window_counts, feed_jobs.trending_answer, feed_jobs.late_event_drops,
     feed_jobs.stream_update_rows, feed_jobs.stream_top_k_batch_scope,
-    model_jobs.item_mean_baseline, model_jobs.baseline_rmse,
-    audit_jobs.orphan_list_entries, audit_jobs.approx_title_audience,
+    feed_jobs.stream_top_k_window_scope, feature_jobs.build_user_profiles,
+    feature_jobs.build_user_profiles_cleaned,
+    model_jobs.item_mean_baseline, model_jobs.user_mean_baseline, model_jobs.baseline_rmse,
+    audit_jobs.orphan_list_entries, audit_jobs.catalog_counter_drift,
+    audit_jobs.approx_title_audience,
     audit_jobs.approx_rating_quantiles, audit_jobs.approx_trending_heavy_hitters,
 ]
 
@@ -37,10 +42,10 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("job", PURE_JOBS, ids=[j.__name__ for j in PURE_JOBS])
-def test_no_python_evaluation(spark, small_dir, job):
+def test_no_python_evaluation_or_pair_products(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
-                 "MapInPandas", "PythonUDF"):
+                 "MapInPandas", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
 
 
