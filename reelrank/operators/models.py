@@ -102,7 +102,14 @@ def als_estimator(rank: int = 25, reg: float = 0.1, max_iter: int = 10, seed: in
     return als
 
 
+def _session_blocks(df: DataFrame) -> int:
+    """ALS blocks per side: one per core of the cluster, so every iteration
+    uses all of it without paying for more tasks than cores."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_als(train: DataFrame, **params) -> ALSModel:
+    params.setdefault("num_blocks", _session_blocks(train))
     return als_estimator(**params).fit(int_ids(train.select("user_id", "anime_id", LABEL)))
 
 
@@ -129,7 +136,7 @@ def als_tune(train: DataFrame, ranks=(25,), regs=(0.1, 0.15), max_iter: int = 10
              train_ratio: float = 0.8, seed: int = SEED) -> DataFrame:
     """Fit each grid point on ``train_ratio`` of ``train`` and score it by
     RMSE on the rest (pairs with an unseen side are dropped)."""
-    als = als_estimator(max_iter=max_iter, seed=seed)
+    als = als_estimator(max_iter=max_iter, seed=seed, num_blocks=_session_blocks(train))
     grid = (ParamGridBuilder().addGrid(als.rank, list(ranks))
             .addGrid(als.regParam, list(regs)).build())
     evaluator = RegressionEvaluator(metricName="rmse", labelCol=LABEL,
