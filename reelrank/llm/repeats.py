@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.texts import SpanHash, Words, byte_codes, owner, signed, text_chunks
 from reelrank.session import work_path
 
-ZONES = "doc_id bigint, base bigint, start bigint, n int, name bigint, zone bigint"
+ZONES = "doc_id bigint, base bigint, start bigint, n int, name bigint, zone bigint, many boolean"
 SLICES = "doc_id bigint, base bigint, text binary"
 NONE = np.iinfo(np.int64).max
 
@@ -68,7 +68,8 @@ def whole_windows(units: Units, spans: SpanHash, width: int):
 
 
 def _zone_rows(units: Units, width: int, anchors: Anchors):
-    """Text, first window, number of windows, name and content of each zone."""
+    """Text, first window, number of windows, name, content of each zone, and
+    whether it stands for several equal ones."""
     n = len(units.codes) - width + 1
     if n <= 0:
         return None
@@ -91,7 +92,15 @@ def _zone_rows(units: Units, width: int, anchors: Anchors):
     content = spans.of(begin, end - 1 + width)
     # zones are equal only if their anchors stand at the same place in them
     content = content + (place[begin] - begin).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return text[begin], begin - units.first[text[begin]], end - begin, name[begin], content
+    text, name = text[begin], name[begin]
+    # in periodic text a zone follows itself again and again: keep one row
+    again = np.zeros(len(begin), bool)
+    again[1:] = ((name[1:] == name[:-1]) & (content[1:] == content[:-1]) & (text[1:] == text[:-1])
+                 & (begin[1:] == end[:-1]))
+    row = np.flatnonzero(~again)
+    following = np.append(row[1:], len(begin))
+    return (text[row], begin[row] - units.first[text[row]], end[following - 1] - begin[row],
+            name[row], content[row], following - row > 1)
 
 
 def zone_finder(split: Callable, width: int, anchors: Anchors):
@@ -104,12 +113,12 @@ def zone_finder(split: Callable, width: int, anchors: Anchors):
                 rows = _zone_rows(split(data, offsets), width, anchors)
                 if rows is None:
                     continue
-                text, start, n, name, content = rows
+                text, start, n, name, content, many = rows
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids[lo:hi][text]), pa.array(base[lo:hi][text]),
                     pa.array(start.astype(np.int64)), pa.array(n.astype(np.int32)),
-                    pa.array(signed(name)), pa.array(signed(content))],
-                    names=["doc_id", "base", "start", "n", "name", "zone"])
+                    pa.array(signed(name)), pa.array(signed(content)), pa.array(many)],
+                    names=["doc_id", "base", "start", "n", "name", "zone", "many"])
 
     return find
 
@@ -154,7 +163,7 @@ def _judged(zones: DataFrame, earlier_only: bool) -> DataFrame:
         first = ~repeat
     else:
         before, after = F.lag("n").over(same), F.lead("n").over(same)
-        repeat = before.isNotNull() | after.isNotNull()
+        repeat = before.isNotNull() | after.isNotNull() | F.col("many")
         first = before.isNull()
     several = F.min("zone").over(by_name) != F.max("zone").over(by_name)
     return (zones.select("*", repeat.alias("repeat"), (first & several).alias("open"))
