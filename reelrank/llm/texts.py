@@ -19,9 +19,12 @@ import pyarrow.compute as pc
 U64 = np.uint64
 #: Bytes of text handled at once; one longer text is handled alone.
 CHUNK_BYTES = 1 << 20
+CHUNK_ROWS = 1 << 12
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: For words made of letters and digits only.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * U64(2) + U64(1)
@@ -89,7 +92,7 @@ def text_chunks(column: pa.Array):
     lo = 0
     while lo < n:
         hi = int(np.searchsorted(offsets, offsets[lo] + CHUNK_BYTES, "right")) - 1
-        hi = min(n, max(lo + 1, hi))
+        hi = min(n, lo + CHUNK_ROWS, max(lo + 1, hi))
         yield lo, hi, data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
         lo = hi
 
@@ -97,8 +100,8 @@ def text_chunks(column: pa.Array):
 class Words:
     """The words of a chunk: byte bounds, and each text's first word."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        inside = ~_SPACE[data]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE):
+        inside = ~separators[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
         begins, ends = inside.copy(), inside.copy()
@@ -112,10 +115,11 @@ class Words:
     def __len__(self) -> int:
         return len(self.start)
 
-    def codes(self, lower: bool = False) -> np.ndarray:
-        """A 64-bit code per word; ``lower`` makes A-Z equal to a-z."""
+    def codes(self, lower: bool = False, first_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit code per word, or of its first bytes; ``lower`` makes A-Z equal to a-z."""
         data = _LOWER[self.data] if lower else self.data
-        return SpanHash(byte_codes(data)).of(self.start, self.end)
+        end = self.end if first_bytes is None else np.minimum(self.end, self.start + first_bytes)
+        return SpanHash(byte_codes(data)).of(self.start, end)
 
 
 def owner(first: np.ndarray) -> np.ndarray:
