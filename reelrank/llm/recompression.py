@@ -62,7 +62,11 @@ def _name_pairs(name, left, right, text):
 
 
 def interior_symbols(units, spans, width):
-    """Anchors: in each window, its interior symbol of least name."""
+    """Anchors: in each window, its interior symbol of least name.
+
+    The anchor is named by all words the symbol depends on, which equal
+    windows share and unrelated ones rarely do.
+    """
     n = len(units.codes)
     state = units.codes, np.arange(n), np.arange(n) + 1, owner(units.first)
     for _ in range(ROUNDS):
@@ -70,11 +74,11 @@ def interior_symbols(units, spans, width):
     name, left, right, _ = state
     reach = max(1, width // 2)
     near = right - left <= reach
-    name, left = name[near], left[near]
+    name, left, right = name[near], left[near], right[near]
     keyed = np.full(n, np.iinfo(np.uint64).max, U64)
     keyed[left] = (name & ~_PLACE) | left.astype(U64)
     names = np.zeros(n, U64)
-    names[left] = name
+    names[left] = spans.of(left, right)
     least = sliding_min(keyed, width - reach + 1)[:n - width + 1]
     place = (least & _PLACE).astype(np.int64)
     bare = least == np.iinfo(np.uint64).max
