@@ -173,12 +173,16 @@ def near_duplicates(texts: DataFrame, percent: int = 85) -> DataFrame:
 
     # the prefix: values that nobody shares are the rarest and come first
     rarest = Window.partitionBy("doc_id").orderBy("held_by", "coordinate")
+    key = F.col("coordinate").cast("bigint") * (1 << 32) + F.col("value")
     prefix = (shared.join(members.select("doc_id", "size", "common", "weight", "matched"), "doc_id")
+              .withColumn("all_keys", F.collect_list(key).over(Window.partitionBy("doc_id")))
               .withColumn("place", F.row_number().over(rarest) + COORDINATES - F.col("matched"))
-              .filter(F.col("place") <= COORDINATES - need + 1))
+              .filter(F.col("place") <= COORDINATES - need + 1)
+              .withColumn("keys", F.collect_list(key).over(Window.partitionBy("doc_id"))))
     first = together.orderBy(F.desc("weight"), "doc_id")
     prefix = stored(prefix.withColumn("hub", F.first(F.struct("doc_id", "size", "common")).over(first))
-                    .select("coordinate", "value", "doc_id", "size", "common", "hub"), "prefix")
+                    .select("coordinate", "value", "doc_id", "size", "common", "hub", "keys", "all_keys",
+                            key.alias("key")), "prefix")
 
     to_hub = (prefix.filter("doc_id <> hub.doc_id")
               .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"),
@@ -194,12 +198,14 @@ def near_duplicates(texts: DataFrame, percent: int = 85) -> DataFrame:
     placed = stored(placed.withColumn(
         "main", F.first("component").over(together.orderBy((F.col("doc_id") != F.col("hub.doc_id")), "doc_id"))),
         "placed")
-    side = lambda df, s: df.select("coordinate", "value", *[
+    side = lambda df, s: df.select("key", *[
         F.col(c).alias(f"{s}{n}") for c, n in (("doc_id", ""), ("component", "_component"), ("common", "_shared"),
-                                               ("size", "_size"))])
-    # of two components in a posting, one is not the main one
-    across = (side(placed.filter("component <> main"), "a").join(side(placed, "b"), ["coordinate", "value"])
+                                               ("size", "_size"), ("keys", "_keys"), ("all_keys", "_all_keys"))])
+    # of two components in a posting, one is not the main one; a pair counts in its first common posting
+    across = (side(placed.filter("component <> main"), "a").join(side(placed, "b"), "key")
               .filter("a_component <> b_component").filter(_can_link(percent))
+              .filter(F.size(F.array_intersect("a_all_keys", "b_all_keys")) >= need)
+              .filter(F.array_min(F.array_intersect("a_keys", "b_keys")) == F.col("key"))
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
               .join(to_hub, ["a", "b"], "left_anti"))
     links = stored(links.unionByName(_confirm(across, sets, percent)), "links")
