@@ -2,8 +2,9 @@
 
 Vectors are built with Spark ML stages (``StringIndexer``,
 ``OneHotEncoder``, ``CountVectorizerModel``, ``VectorAssembler``,
-``StandardScaler``).  Only bounded things reach the driver: category
-labels, the tag vocabulary and scaler statistics.  The tag vocabulary is
+``StandardScaler``).  Only bounded things reach the driver: the labels of
+small category columns, the tag vocabulary of dense vectors and scaler
+statistics.  The tag vocabulary is
 fixed explicitly (occurrences descending, ties by tag) so slots do not
 move with partitioning.
 
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.parsing import split_tags, whole_number
 from reelrank.operators import catalog as cat
 from reelrank.operators.ranking import ranked_within
+from reelrank.operators.sequence import positions_and_running_max
+from reelrank.session import reliable_checkpoint
 
 ITEM_CATEGORIES = ["type", "source", "status", "rating"]
 ITEM_COUNTERS = ["episodes", "score", "scored_by", "popularity", "members", "favorites"]
@@ -69,30 +72,17 @@ def one_hot_positions(titles: DataFrame, cols: list[str] = ITEM_CATEGORIES) -> D
     sizes = index.groupBy("column").agg((F.count("*") - 1).cast("int").alias("size"))
     return (long_categories(titles, cols)
             .join(index.select("column", "value", "idx"), ["column", "value"])
-            .join(sizes, "column")
+            .join(F.broadcast(sizes), "column")  # one row per column
             .select("anime_id", "column", "size",
                     F.when(F.col("idx") < F.col("size"), F.col("idx")).cast("int").alias("hot")))
 
 
-# Most labels a category column may have: the indexer gathers its labels
-# to build the encoding.
-MAX_CATEGORY_LABELS = 1 << 20
-
-
-def _check_label_counts(df: DataFrame, cols: list[str], limit: int) -> None:
-    """Fail clearly when a category column has more labels than can be
-    gathered; one approximate count per column, in a single pass."""
-    counts = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    wide = {c: counts[c] for c in cols if counts[c] > limit}
-    if wide:
-        raise ValueError(f"too many category labels to one-hot encode: {wide}")
-
-
-def _encoder_stages(df: DataFrame, cols: list[str], handle_invalid: str = "error",
-                    max_labels: int = MAX_CATEGORY_LABELS):
+def _encoder_stages(df: DataFrame, cols: list[str], handle_invalid: str = "error"):
     """Fitted indexers plus one-hot encoders for the columns with at least
-    two values (a single-valued column contributes an empty block)."""
-    _check_label_counts(df, cols, max_labels)
+    two values (a single-valued column contributes an empty block).
+
+    For columns with a small fixed set of values: the labels are gathered.
+    """
     indexer = StringIndexer(inputCols=cols, outputCols=[f"{c}_idx" for c in cols],
                             stringOrderType="frequencyDesc",
                             handleInvalid=handle_invalid).fit(df)
@@ -122,15 +112,9 @@ def tag_vocabulary(titles: DataFrame) -> DataFrame:
                          "occurrences", "titles")
 
 
-# Largest tag vocabulary gathered to build vectors; a genre field holds a
-# few dozen tags, so a larger one means the field is not a tag list.
-MAX_VOCABULARY = 1 << 16
-
-
-def _vocabulary_list(titles: DataFrame, limit: int = MAX_VOCABULARY) -> list[str]:
-    rows = tag_vocabulary(titles).where(F.col("slot") <= limit).select("slot", "tag").collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct genre tags; not a tag vocabulary")
+def _vocabulary_list(titles: DataFrame) -> list[str]:
+    """The tags in slot order, as every dense item vector lists them all."""
+    rows = tag_vocabulary(titles).select("slot", "tag").collect()
     return [r["tag"] for r in sorted(rows, key=lambda r: r["slot"])]
 
 
@@ -168,28 +152,91 @@ def _fit_item_pipeline(kept: DataFrame, categories: list[str], counters: list[st
     return Pipeline(stages=[*stages, tags, assembler]).fit(kept)
 
 
-def item_profiles(series: DataFrame, recipe: str = "raw") -> DataFrame:
+def _usable(items: DataFrame, required: list[str]) -> DataFrame:
+    return items.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in required)))
+
+
+def item_profiles(series: DataFrame) -> DataFrame:
     """One feature vector per usable title: (anime_id, features).
 
-    ``raw``: titles with every category and counter present; one-hots of
-    type, source, status, rating, then episodes, score, scored_by,
-    popularity, members, favorites, then tag counts.  ``cleaned``: one-hots
-    also of airing and aired, no scored_by, duration minutes and first-aired
-    year last.  Encoders are learned over the kept titles.
+    Titles with every category and counter present; one-hots of type,
+    source, status, rating, then episodes, score, scored_by, popularity,
+    members, favorites, then tag counts.  Encoders are learned over the kept
+    titles.
     """
-    items = _parsed_items(series)
-    if recipe == "raw":
-        cats, counters, extras = ITEM_CATEGORIES, ITEM_COUNTERS, []
-    elif recipe == "cleaned":
-        cats, counters, extras = CLEANED_ITEM_CATEGORIES, CLEANED_ITEM_COUNTERS, CLEANED_ITEM_EXTRAS
-    else:
-        raise ValueError(f"unknown recipe {recipe!r}")
-    required = cats + counters + extras
-    kept = items.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in required)))
-    model = _fit_item_pipeline(kept, cats, counters, extras)
+    kept = _usable(_parsed_items(series), ITEM_CATEGORIES + ITEM_COUNTERS)
+    model = _fit_item_pipeline(kept, ITEM_CATEGORIES, ITEM_COUNTERS, [])
     return model.transform(kept).select("anime_id", "features")
 
 
+def _numbered(counts: DataFrame, by: list[Column]) -> DataFrame:
+    """Number the rows of ``counts`` from 0 in the order of ``by``, in
+    parallel over key ranges."""
+    keyed = counts.select(F.struct(*by, F.struct("*").alias("row")).alias("key"), F.lit(0).alias("zero"))
+    return positions_and_running_max(keyed, "key", "zero").select("key.row.*", "position")
+
+
+def cleaned_item_profiles(series: DataFrame) -> DataFrame:
+    """Sparse vectors of the cleaned recipe: (anime_id, features).
+
+    ``features`` holds size, ascending indices and their non-zero values.
+    In order: one-hots of type, source, status, rating, airing and the aired
+    text (values by title count, ties by value; the last one sets nothing),
+    episodes, score, popularity, members, favorites, tag counts, duration in
+    minutes and first-aired year.  The aired text is nearly unique per
+    title, so the category index is a table joined to the titles and never
+    gathered.
+    """
+    cats, counters, extras = CLEANED_ITEM_CATEGORIES, CLEANED_ITEM_COUNTERS, CLEANED_ITEM_EXTRAS
+    kept = reliable_checkpoint(_usable(_parsed_items(series), cats + counters + extras))
+
+    values = long_categories(kept, cats).withColumn(
+        "block", F.array_position(F.array(*map(F.lit, cats)), F.col("column")))
+    counts = values.groupBy("block", "value").agg(F.count("*").alias("titles"))
+    index = reliable_checkpoint(_numbered(counts, [F.col("block"), -F.col("titles"), F.col("value")]))
+    # one row per category column
+    blocks = index.groupBy("block").agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    sizes = {r.block: r for r in blocks.collect()}
+    one_hots = sum(r.n - 1 for r in sizes.values())
+    # the last value of a block has no place, so each block starts one earlier than it is numbered
+    last = F.array_contains(F.array(*[F.lit(r.first + r.n - 1) for r in sizes.values()] or [F.lit(-1)]),
+                            F.col("position"))
+    hot = (values.join(index, ["block", "value"]).where(~last)
+           .select("anime_id", (F.col("position") - F.col("block") + 1).alias("i"), F.lit(1.0).alias("v")))
+
+    tags = kept.select("anime_id", F.explode("tags").alias("tag")).groupBy("anime_id", "tag").agg(
+        F.count("*").alias("n"))
+    slots = reliable_checkpoint(_numbered(tags.groupBy("tag").agg(F.sum("n").alias("total")),
+                                          [-F.col("total"), F.col("tag")]))
+    n_tags = slots.count()
+    tagged = tags.join(slots, "tag").select(
+        "anime_id", (F.col("position") + one_hots + len(counters)).alias("i"), F.col("n").cast("double").alias("v"))
+
+    places = [one_hots + k for k in range(len(counters))]
+    places += [one_hots + len(counters) + n_tags + k for k in range(len(extras))]
+    numbers = kept.select("anime_id", F.inline(F.array(*[
+        F.struct(F.lit(i).cast("bigint").alias("i"), F.col(c).alias("v"))
+        for i, c in zip(places, counters + extras)])))
+    size = one_hots + len(counters) + n_tags + len(extras)
+    entries = hot.unionByName(tagged).unionByName(numbers)
+    cells = F.sort_array(F.filter(F.collect_list(F.struct("i", "v")), lambda c: c["v"] != 0))
+    return entries.groupBy("anime_id").agg(cells.alias("cells")).select(
+        "anime_id", sparse(F.lit(size), F.col("cells.i"), F.col("cells.v")).alias("features"))
+
+
+def sparse(size: Column, indices: Column, values: Column) -> Column:
+    """A sparse vector as a struct of size, indices and values."""
+    return F.struct(size.cast("bigint").alias("size"), indices.alias("indices"), values.alias("values"))
+
+
+def joined_sparse(dense: Column, after: Column) -> Column:
+    """A dense array followed by a sparse vector, as one sparse vector."""
+    first = active_indices(dense).cast("array<bigint>")
+    return sparse(F.size(dense) + after["size"],
+                  F.concat(first, F.transform(after["indices"], lambda i: i + F.size(dense))),
+                  F.concat(F.filter(dense, lambda v: v != 0), after["values"]))
+
+
 # ---------------------------------------------------------------- users
 
 def user_profiles(viewers: DataFrame, recipe: str = "raw") -> DataFrame:

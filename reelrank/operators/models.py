@@ -103,9 +103,9 @@ def als_estimator(rank: int = 25, reg: float = 0.1, max_iter: int = 10, seed: in
 
 
 def _session_blocks(df: DataFrame) -> int:
-    """ALS blocks per side: one per core of the cluster, so every iteration
-    uses all of it without paying for more tasks than cores."""
-    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+    """ALS blocks per side: as many as the session's shuffle partitions, which
+    are set for the cluster's full size even if executors join later."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fit_als(train: DataFrame, **params) -> ALSModel:

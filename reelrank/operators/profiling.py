@@ -75,12 +75,12 @@ def numeric_histogram(long_values: DataFrame, bins: int = 10) -> DataFrame:
     """Equal-width histograms of (column, value) rows, one per column.
 
     All ``bins`` bins are listed, empty ones with count 0; a constant
-    column gets one bin with lower = upper.  The per-column bounds are one
-    row per column, attached by an equi-join on the column name.
+    column gets one bin with lower = upper.  The bounds are one row per
+    column and are broadcast, so the values stay where they are.
     """
     vals = long_values.where(F.col("value").isNotNull())
     bounds = vals.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    binned = (vals.join(bounds, "column")
+    binned = (vals.join(F.broadcast(bounds), "column")
               .select("column", equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"),
                                                 bins).alias("bin"))
               .groupBy("column", "bin").agg(F.count("*").alias("count")))

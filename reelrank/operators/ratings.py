@@ -50,6 +50,27 @@ def current_entries(entries: DataFrame) -> DataFrame:
                     F.timestamp_seconds(F.col("latest.u")).alias("last_updated")))
 
 
+def viewer_activity(entries: DataFrame, viewers: DataFrame) -> DataFrame:
+    """Per account: its titles, ratings, mean score and share being rewatched.
+
+    Accounts that share a name get the same figures; accounts without a
+    current entry have no row.  Of equally late lines with the same score,
+    one that is being rewatched is enough.
+    """
+    lines = entries.select("username", whole_number("anime_id").alias("anime_id"),
+                           F.struct(number("my_last_updated").alias("updated"), number("my_score").alias("score"),
+                                    F.coalesce(F.col("my_rewatching") == "1", F.lit(False)).alias("again"))
+                           .alias("edit"))
+    latest = (lines.where("username IS NOT NULL AND anime_id IS NOT NULL")
+              .groupBy("username", "anime_id").agg(F.max("edit").alias("edit")))
+    score = F.when(real_score(F.col("edit.score")), F.col("edit.score"))
+    figures = latest.groupBy("username").agg(
+        F.count("*").alias("titles"), F.count(score).alias("ratings"), F.avg(score).alias("mean_score"),
+        F.avg(F.col("edit.again").cast("int")).alias("rewatched_share"))
+    return viewers.select("user_id", "username").join(figures, "username").select(
+        "user_id", "username", "titles", "ratings", "mean_score", "rewatched_share")
+
+
 def real_score(score: Column | str, rule: str = "positive") -> Column:
     """A real score: ``0 < s <= 10`` (``positive``) or ``s <= 10, s != 0``."""
     s = F.col(score) if isinstance(score, str) else score

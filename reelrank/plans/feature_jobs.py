@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import catalog as cat
 from reelrank.operators import features as fx
@@ -34,7 +35,7 @@ def one_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_item_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dense feature vector per usable title (training recipe)."""
-    items = fx.item_profiles(_series(spark, tables_dir), "raw")
+    items = fx.item_profiles(_series(spark, tables_dir))
     return items.select("anime_id", fx.as_array("features").alias("features"))
 
 
@@ -43,10 +44,9 @@ def build_item_profiles_cleaned(spark: SparkSession, tables_dir: str) -> DataFra
     duration minutes, first-aired year).
 
     The aired text is nearly unique per title, so its one-hot block is as
-    wide as the catalog: vectors are kept as ML vectors, sparse where that
-    is smaller, rather than expanded to dense arrays.
+    wide as the catalog: vectors are sparse (size, indices, values).
     """
-    return fx.item_profiles(_series(spark, tables_dir), "cleaned").select("anime_id", "features")
+    return fx.cleaned_item_profiles(_series(spark, tables_dir))
 
 
 def build_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,32 +71,31 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def active_feature_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-zero positions of each title's feature vector."""
-    items = fx.item_profiles(_series(spark, tables_dir), "raw")
+    items = fx.item_profiles(_series(spark, tables_dir))
     return items.select("anime_id", fx.active_indices(fx.as_array("features")).alias("indices"))
 
 
-def _frame(spark, tables_dir, recipe, rule="positive"):
-    ratings = rt.ratings(read_table(spark, tables_dir, "list_entries"), rule)
-    users = fx.user_profiles(read_table(spark, tables_dir, "viewers"), recipe)
-    items = fx.item_profiles(_series(spark, tables_dir), recipe)
-    return fx.training_frame(rt.hash_split(ratings), users, items)
-
-
 def assemble_training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each rating with its account and title vectors concatenated.
 
     Columns: user_id, username, anime_id, my_score, split, features.
     """
-    frame = _frame(spark, tables_dir, "raw")
+    ratings = rt.hash_split(rt.ratings(read_table(spark, tables_dir, "list_entries")))
+    frame = fx.training_frame(ratings, fx.user_profiles(read_table(spark, tables_dir, "viewers")),
+                              fx.item_profiles(_series(spark, tables_dir)))
     return frame.withColumn("features", fx.as_array("features"))
 
 
 def prepare_cleaned_training_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned-recipe preprocessing job: records of rating and the
-    account vector followed by the title vector (ML vectors, sparse where
-    smaller), checkpointed once and counted."""
-    records = _frame(spark, tables_dir, "cleaned").select(
-        "user_id", "anime_id", "my_score", "split", "features")
+    account vector followed by the title vector (sparse), checkpointed once
+    and counted."""
+    ratings = rt.hash_split(rt.ratings(read_table(spark, tables_dir, "list_entries")))
+    users = build_user_profiles_cleaned(spark, tables_dir).withColumnRenamed("features", "user_features")
+    items = build_item_profiles_cleaned(spark, tables_dir).withColumnRenamed("features", "item_features")
+    records = ratings.join(users, "username").join(items, "anime_id").select(
+        "user_id", "anime_id", "my_score", "split",
+        fx.joined_sparse(F.col("user_features"), F.col("item_features")).alias("features"))
     records = reliable_checkpoint(records)
     report("prepare_cleaned_training_records", records=records.count())
     return records

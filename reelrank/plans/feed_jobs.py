@@ -10,7 +10,7 @@ from reelrank.operators import serving
 from reelrank.plans.sql_common import EVENTS, REPLAY, TITLES, with_ctes
 from reelrank.session import reliable_checkpoint, work_path
 from reelrank.streaming.snapshot import gather_top, read_latest_snapshot, write_snapshot
-from reelrank.sources.stores import read_parquet, report, write_parquet
+from reelrank.sources.stores import report
 from reelrank.sources.tables import read_table
 
 
@@ -23,12 +23,18 @@ def ingest_watch_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return the typed rows as stored."""
     typed = feed.typed_events(_events(spark, tables_dir))
     root = work_path(spark, "watch_events")
-    path = write_parquet(typed.where(F.col("status") == "ok"), f"{root}/events")
-    bad = write_parquet(typed.where(F.col("status") != "ok"), f"{root}/quarantine")
-    stored = read_parquet(spark, path).unionByName(read_parquet(spark, bad))
-    report("ingest_watch_events", ok=read_parquet(spark, path).count(),
-           quarantined=read_parquet(spark, bad).count(), path=root)
-    return stored
+    # one scan; a folder per status keeps the quarantine apart
+    typed.write.partitionBy("status").parquet(root)
+    stored = spark.read.schema(typed.schema).parquet(root)
+    counts = {r["status"]: r["count"] for r in stored.groupBy("status").count().collect()}
+    report("ingest_watch_events", path=root, **counts)
+    return stored.select(*typed.columns)
+
+
+def watch_time_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays and minutes watched per title and hour, each event counted once
+    however often the feed delivered it."""
+    return feed.watch_time_by_hour(_events(spark, tables_dir))
 
 
 def window_counts(spark: SparkSession, tables_dir: str, size: str = feed.WINDOW) -> DataFrame:
@@ -94,6 +100,20 @@ SELECT timezone('UTC', time) AS time, timezone('UTC', received_at) AS received_a
 FROM typed_events
 """
 
+WATCH_TIME_BY_HOUR_SQL = with_ctes(EVENTS) + r"""
+, raw AS (SELECT time, received_at, anime_id AS raw_id, watchDuration AS raw_minutes,
+               TRY_CAST(regexp_replace(trim(anime_id), '\.0+$', '') AS BIGINT) AS anime_id,
+               TRY_CAST(trim(watchDuration) AS DOUBLE) AS m
+        FROM watch_events
+        WHERE time >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND time <= received_at + INTERVAL 1 DAY),
+once AS (SELECT time, received_at, raw_id, raw_minutes, anime_id, m, count(*) AS n
+         FROM raw WHERE anime_id IS NOT NULL GROUP BY ALL)
+SELECT anime_id, make_timestamp(epoch_us(time) // 3600000000 * 3600000000) AS hour_start,
+       count(*) AS plays, coalesce(sum(CASE WHEN m >= 0 AND isfinite(m) THEN m END), 0.0) AS minutes,
+       CAST(sum(n - 1) AS BIGINT) AS redelivered
+FROM once GROUP BY 1, 2
+"""
+
 _WINDOWS = """make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + 600000000) AS window_end"""
 
 WINDOW_COUNTS_SQL = with_ctes(EVENTS) + f"""

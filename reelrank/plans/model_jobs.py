@@ -46,7 +46,7 @@ def _ratings_by_account(spark, tables_dir, split=True):
 def _frame(spark, tables_dir, split=None):
     """The raw-recipe training frame, split, checkpointed once for reuse."""
     users = fx.user_profiles(read_table(spark, tables_dir, "viewers"), "raw")
-    items = fx.item_profiles(read_table(spark, tables_dir, "series"), "raw")
+    items = fx.item_profiles(read_table(spark, tables_dir, "series"))
     ratings = split if split is not None else _split_ratings(spark, tables_dir)
     return reliable_checkpoint(fx.training_frame(ratings, users, items))
 

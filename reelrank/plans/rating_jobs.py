@@ -97,8 +97,33 @@ def normalize_title_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def viewer_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, how many titles it rated, its mean score and the share of
+    its titles being rewatched."""
+    return rt.viewer_activity(read_table(spark, tables_dir, "list_entries"),
+                              read_table(spark, tables_dir, "viewers"))
+
+
 # ---------------------------------------------------------------- SQL stating each result
 
+VIEWER_RATING_ACTIVITY_SQL = r"""
+WITH lines AS (
+  SELECT username, TRY_CAST(regexp_replace(trim(anime_id), '\.0+$', '') AS BIGINT) AS aid,
+         TRY_CAST(trim(my_score) AS DOUBLE) AS score, TRY_CAST(trim(my_last_updated) AS DOUBLE) AS upd,
+         coalesce(my_rewatching = '1', false) AS again
+  FROM list_entries),
+latest AS (
+  SELECT * FROM lines WHERE username IS NOT NULL AND aid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY username, aid
+                             ORDER BY upd DESC NULLS LAST, score DESC NULLS LAST, again DESC) = 1),
+figures AS (
+  SELECT username, count(*) AS titles, count(*) FILTER (score > 0 AND score <= 10) AS ratings,
+         avg(score) FILTER (score > 0 AND score <= 10) AS mean_score, avg(again::INT) AS rewatched_share
+  FROM latest GROUP BY username)
+SELECT v.user_id, v.username, f.titles, f.ratings, f.mean_score, f.rewatched_share
+FROM viewers v JOIN figures f USING (username)
+"""
+
 INGEST_LIST_ENTRIES_SQL = with_ctes(RATINGS) + """
 SELECT username, anime_id, my_score, make_timestamp(CAST(upd * 1000000 AS BIGINT)) AS last_updated
 FROM ratings

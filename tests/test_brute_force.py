@@ -102,8 +102,10 @@ def test_cleaned_item_layout(spark):
          "aired": "{'from': '2001-01-01', 'to': None}", "duration": "24 min. per ep."},
         {**base, "anime_id": 3, "title": "z", "type": "TV", "airing": False,
          "aired": "{'from': '2001-01-01', 'to': None}", "duration": "Unknown"}])
-    got = {r.anime_id: list(r.f) for r in fx.item_profiles(series, "cleaned")
-           .select("anime_id", fx.as_array("features").alias("f")).collect()}
+    got = {}
+    for r in fx.cleaned_item_profiles(series).collect():
+        places = dict(zip(r.features.indices, r.features["values"]))
+        got[r.anime_id] = [places.get(i, 0.0) for i in range(r.features["size"])]
     # Title 3 has no duration and is left out, and encoders are learned over
     # the kept titles: airing ties 1-1, so "false"=0 and "true" is dropped;
     # aired ties 1-1, so the 1998 text=0 and the 2001 text is dropped.  Then

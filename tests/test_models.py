@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelrank.operators import models as md
-from reelrank.plans import feature_jobs, model_jobs
+from reelrank.operators import ratings as rt
+from reelrank.plans import feature_jobs, model_jobs, serving_jobs
+from reelrank.sources.tables import read_table
 
 
 def _ratings_by_account(spark, tables_dir):
@@ -107,3 +109,14 @@ def test_report_rows_fixed_by_split(spark, small_dir):
     for m in ("item_mean", "user_mean", "forest", "linear"):
         assert report[(m, "validation")].rows == n_val
     assert report[("als", "validation")].rows == report[("blend", "validation")].rows <= n_val
+
+
+def test_fresh_store_answers_every_request(spark, small_dir):
+    """Personal answers exactly for accounts with a rating; others the fallback."""
+    answers = serving_jobs.served_fresh_recommendations(spark, small_dir).select("request_id", "source").distinct()
+    viewers = read_table(spark, small_dir, "viewers")
+    rated = rt.ratings(read_table(spark, small_dir, "list_entries")).select("username").distinct()
+    known = {r.user_name for r in rated.join(viewers, "username").select(rated.username.alias("user_name")).collect()}
+    lookups = {r.request_id: r.user_name for r in read_table(spark, small_dir, "lookups").collect()}
+    got = {r.request_id: r.source for r in answers.collect()}
+    assert got == {k: "personal" if n in known else "fallback" for k, n in lookups.items()}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.parsing import number, split_tags, whole_number
 from reelrank.operators import catalog as cat
 from reelrank.operators import features as fx
+from reelrank.operators import feed
 from reelrank.operators import models as md
 from reelrank.operators import profiling as prof
 from reelrank.operators import ratings as rt
@@ -288,3 +289,27 @@ def test_positions_with_more_ranges_than_keys(spark):
     got = sorted((r.key, r.position, r.running_max)
                  for r in positions_and_running_max(df, "key", "value", num_ranges=64).collect())
     assert got == [("a", 0, None), ("b", 1, 5), ("c", 2, 9), ("d", 3, 9)]
+
+
+def test_repeated_deliveries_count_once(spark):
+    t, late = dt.datetime(2026, 1, 1, 10, 59), dt.datetime(2026, 1, 1, 11, 1)
+    event = {"time": t, "received_at": t, "anime_id": "7.0", "watchDuration": "12.0"}
+    rows = [{**event, "source_file": f} for f in ("a", "a", "b")]
+    rows += [{**event, "anime_id": "7", "source_file": "a", "watchDuration": "-3"},
+             {**event, "time": late, "received_at": late, "source_file": "a", "watchDuration": None}]
+    got = {(r.anime_id, r.hour_start.hour): (r.plays, r.minutes, r.redelivered)
+           for r in feed.watch_time_by_hour(table(spark, "watch_events", rows)).collect()}
+    assert got == {(7, 10): (2, 12.0, 2), (7, 11): (1, 0.0, 0)}
+
+
+def test_viewer_activity_uses_latest_edits(spark):
+    line = {"username": "ann", "my_last_updated": "10", "my_rewatching": "0"}
+    entries = table(spark, "list_entries", [
+        {**line, "anime_id": "1", "my_score": "8"},
+        {**line, "anime_id": "1.0", "my_score": "0", "my_last_updated": "20", "my_rewatching": "1"},
+        {**line, "anime_id": "2", "my_score": "6"}, {**line, "anime_id": "3", "my_score": "9"},
+        {**line, "anime_id": "3", "my_score": "9", "my_rewatching": "1"}])
+    viewers = table(spark, "viewers", [{"user_id": 1, "username": "ann"}, {"user_id": 2, "username": "ann"},
+                                       {"user_id": 3, "username": "Ann"}])
+    got = sorted(tuple(r) for r in rt.viewer_activity(entries, viewers).collect())
+    assert got == [(u, "ann", 3, 2, 7.5, 2 / 3) for u in (1, 2)]
