@@ -67,7 +67,11 @@ def _terms(data, offsets):
 
 def fit(terms: np.ndarray, starts: np.ndarray, labels: np.ndarray, passes: int = 10,
         rate: float = 0.3, decay: float = 2e-3, rare: int = 3, batch: int = 256) -> FactorizationMachine:
-    """Fit by AdaGrad on log loss; terms in fewer than ``rare`` texts stay at zero."""
+    """Fit by AdaGrad on log loss; terms in fewer than ``rare`` texts stay at zero.
+
+    A step takes ``batch`` texts, fewer where that would make under 40 steps a pass.
+    """
+    batch = max(16, min(batch, len(labels) // 40))
     rng = np.random.default_rng(5)
     size = 1 << TERM_BITS
     used = np.bincount(terms, minlength=size) >= rare
