@@ -65,12 +65,14 @@ def _terms(data, offsets):
     return (keyed & U64(0xFFFFFFFF)).astype(np.int32), starts
 
 
-def fit(terms: np.ndarray, starts: np.ndarray, labels: np.ndarray, passes: int = 10,
+def fit(terms: np.ndarray, starts: np.ndarray, labels: np.ndarray, passes: int | None = None,
         rate: float = 0.3, decay: float = 2e-3, rare: int = 3, batch: int = 256) -> FactorizationMachine:
     """Fit by AdaGrad on log loss; terms in fewer than ``rare`` texts stay at zero.
 
-    A step takes ``batch`` texts, fewer where that would make under 40 steps a pass.
+    A step takes ``batch`` texts, fewer where that would make under 40 steps a
+    pass.  By default there are 10 passes, and up to 60 over small samples.
     """
+    passes = passes or min(60, max(10, 30_000 // max(1, len(labels))))
     batch = max(16, min(batch, len(labels) // 40))
     rng = np.random.default_rng(5)
     size = 1 << TERM_BITS
