@@ -62,17 +62,21 @@ def top_rated(series: DataFrame, min_audience: float = 1000, k: int = 10) -> Dat
     return ranked.select("rank", "anime_id", "title", "members", "score")
 
 
+def popular_titles(series: DataFrame) -> DataFrame:
+    """Titles with at least one episode, which may be served to anyone."""
+    return distinct_titles(
+        series.withColumn("episodes", whole_number("episodes"))
+        .where(F.col("episodes") > 0)
+        .select("anime_id", "title", "image_url", "episodes", "related", "genre", "favorites"))
+
+
 def popular_fallback(series: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-favourited titles with at least one episode.
 
     Served to viewers without a stored list; null and "Unknown" episode
     counts do not qualify.
     """
-    titles = distinct_titles(
-        series.withColumn("episodes", whole_number("episodes"))
-        .where(F.col("episodes") > 0)
-        .select("anime_id", "title", "image_url", "episodes", "related", "genre", "favorites"))
-    ranked = top_k(titles, [F.col("favorites").desc_nulls_last(), F.col("anime_id")], k)
+    ranked = top_k(popular_titles(series), [F.col("favorites").desc_nulls_last(), F.col("anime_id")], k)
     return ranked.select("rank", "anime_id", "title", "image_url", "episodes",
                          "related", "genre")
 

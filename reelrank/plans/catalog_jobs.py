@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.parsing import split_tags
 from reelrank.operators import catalog as cat
-from reelrank.plans.sql_common import TITLES, WHOLE, with_ctes
+from reelrank.operators import genres
+from reelrank.plans.sql_common import EVENTS, RATINGS, TITLES, WHOLE, with_ctes
 from reelrank.session import work_path
 from reelrank.sources.files import read_csv, write_csv
 from reelrank.sources.stores import read_parquet, report, write_parquet
@@ -46,6 +47,14 @@ def catalog_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded.withColumn("tags", split_tags("genre")).select(*cat.typed_catalog_columns())
 
 
+def genre_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How large each genre's catalog, audience and watch time are, and how
+    well its titles are rated."""
+    return genres.genre_performance(read_table(spark, tables_dir, "series"),
+                                    read_table(spark, tables_dir, "list_entries"),
+                                    read_table(spark, tables_dir, "watch_events"))
+
+
 def top_by_audience(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten titles with the largest audience (members), with their score."""
     return cat.top_by_audience(read_table(spark, tables_dir, "series"), k)
@@ -130,3 +139,25 @@ BLOCKED_GENRE_FILTER_SQL = with_ctes(TITLES) + """
 SELECT anime_id, title, genre FROM titles
 WHERE genre IS NULL OR NOT (contains(genre, 'Hentai') OR contains(genre, 'hentai'))
 """
+
+GENRE_PERFORMANCE_SQL = with_ctes(TITLES, RATINGS, EVENTS) + f""",
+tags AS (SELECT DISTINCT anime_id, unnest(string_split(replace(coalesce(genre, ''), ' ', ''), ',')) AS tag
+         FROM titles),
+listed AS (
+  SELECT tag, count(*) AS entries, count(DISTINCT username) AS viewers,
+         count(*) FILTER (my_score > 0 AND my_score <= 10) AS ratings,
+         avg(my_score) FILTER (my_score > 0 AND my_score <= 10) AS mean_score
+  FROM current_entries JOIN tags USING (anime_id) GROUP BY tag),
+once AS (
+  SELECT DISTINCT w.time, w.received_at, w.anime_id AS raw_id, w.watchDuration AS raw_minutes
+  FROM watch_events w
+  WHERE time >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND time <= received_at + INTERVAL 1 DAY),
+plays AS (
+  SELECT tag, count(*) AS plays, sum(CASE WHEN m >= 0 AND isfinite(m) THEN m ELSE 0 END) AS minutes
+  FROM (SELECT {WHOLE.format('raw_id')} AS anime_id, TRY_CAST(trim(raw_minutes) AS DOUBLE) AS m FROM once)
+  JOIN tags USING (anime_id) GROUP BY tag)
+SELECT tag, t.titles, coalesce(entries, 0) AS entries, coalesce(viewers, 0) AS viewers,
+       coalesce(ratings, 0) AS ratings, mean_score, coalesce(plays, 0) AS plays, coalesce(minutes, 0) AS minutes
+FROM (SELECT tag, count(*) AS titles FROM tags GROUP BY tag) t
+LEFT JOIN listed USING (tag) LEFT JOIN plays USING (tag)
+"""

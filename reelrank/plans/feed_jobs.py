@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.operators import feed
 from reelrank.operators import serving
 from reelrank.plans.sql_common import EVENTS, REPLAY, TITLES, with_ctes
-from reelrank.session import reliable_checkpoint, work_path
-from reelrank.streaming.snapshot import gather_top, read_latest_snapshot, write_snapshot
+from reelrank.session import work_path
+from reelrank.streaming.snapshot import entry_columns, read_latest_snapshot, write_snapshot
 from reelrank.sources.stores import report
 from reelrank.sources.tables import read_table
 
@@ -82,13 +81,10 @@ def trending_snapshot_round_trip(spark: SparkSession, tables_dir: str,
     (rebuilt exactly from the stored feed); it is written to a folder
     named by its batch id and read back from the newest complete folder.
     """
-    # The per-batch lists are small (k rows per batch): checkpoint them
-    # once, then find the last batch and gather its at most k entries.
-    top = reliable_checkpoint(feed.stream_top_k_batch_scope(_events(spark, tables_dir), k))
-    batch_id = top.agg(F.max("batch")).first()[0]
-    entries = gather_top(top.where(F.col("batch") == batch_id), k)
+    top = feed.last_published_top(_events(spark, tables_dir), k)
+    rows = top.select("batch", *entry_columns()).collect()  # at most k
     root = work_path(spark, "snapshots")
-    write_snapshot(spark, entries, root, int(batch_id))
+    write_snapshot(spark, [r[1:] for r in rows], root, max((r.batch for r in rows), default=0))
     return read_latest_snapshot(spark, root)
 
 

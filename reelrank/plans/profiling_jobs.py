@@ -142,40 +142,34 @@ def redundant_column_pairs(spark: SparkSession, tables_dir: str,
 def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole profiling report in one long table.
 
-    Columns: section, table_name, subject, detail, value.  Sections:
-    sizes, summary, type_shares, top_genres, categories, histogram,
-    grid, correlation.
+    Columns: section, table_name, subject, detail, measure, value.
+    Sections: sizes (rows), summary (count, mean, stddev, min, max),
+    type_shares (titles, percent), top_genres (rank, titles), categories
+    (count per value), histogram (lower, upper, count per bin), grid (count
+    per cell) and correlation (n, r).
     """
     inp = _inputs(spark, tables_dir, shared=True)
 
-    def rows(df, section, table, subject, detail, value):
-        return df.select(F.lit(section).alias("section"),
-                         table.cast("string").alias("table_name"),
+    def rows(df, section, table, subject, detail, *measures):
+        entries = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                            for m in measures])
+        return df.select(F.lit(section).alias("section"), table.cast("string").alias("table_name"),
                          subject.cast("string").alias("subject"),
-                         detail.cast("string").alias("detail"),
-                         value.cast("double").alias("value"))
-
-    every, series, by_table = F.lit("all"), F.lit("series"), F.col("table_name")
-    sizes = rows(_row_counts(inp), "sizes", every, F.col("name"), F.lit(None), F.col("rows"))
-    desc = _describe(inp).select(
-        "table_name", "column", *[F.col(c).cast("double").alias(c)
-                                  for c in ("count", "mean", "stddev", "min", "max")])
-    summary = desc.unpivot(["table_name", "column"], ["count", "mean", "stddev", "min", "max"],
-                           "stat", "v")
-    summary = rows(summary, "summary", by_table, F.col("column"), F.col("stat"), F.col("v"))
-    shares = rows(_type_shares(inp), "type_shares", series, F.col("type"),
-                  F.lit("percent"), F.col("percent"))
-    genres = rows(_top_genres(inp), "top_genres", series, F.col("genre"),
-                  F.col("rank"), F.col("titles"))
-    cats = rows(_categories(inp), "categories", every, F.col("column"),
-                F.col("value"), F.col("count"))
-    hist = rows(_histogram(inp), "histogram", every, F.col("column"),
-                F.col("bin"), F.col("count"))
-    grid = rows(_grids(inp), "grid", every, F.col("grid"),
-                F.concat_ws(",", "x_bin", "y_bin"), F.col("count"))
-    corr = rows(_correlations(inp), "correlation", by_table,
-                F.concat_ws(",", "x", "y"), F.lit("r"), F.col("r"))
-    return reduce(DataFrame.unionByName, [sizes, summary, shares, genres, cats, hist, grid, corr])
+                         detail.cast("string").alias("detail"), F.inline(entries))
+
+    every, series, by_table, none = F.lit("all"), F.lit("series"), F.col("table_name"), F.lit(None)
+    return reduce(DataFrame.unionByName, [
+        rows(_row_counts(inp), "sizes", every, F.col("name"), none, "rows"),
+        rows(_describe(inp), "summary", by_table, F.col("column"), none,
+             "count", "mean", "stddev", "min", "max"),
+        rows(_type_shares(inp), "type_shares", series, F.col("type"), none, "titles", "percent"),
+        rows(_top_genres(inp), "top_genres", series, F.col("genre"), none, "rank", "titles"),
+        rows(_categories(inp), "categories", every, F.col("column"), F.col("value"), "count"),
+        rows(_histogram(inp), "histogram", every, F.col("column"), F.col("bin"),
+             "lower", "upper", "count"),
+        rows(_grids(inp), "grid", every, F.col("grid"), F.concat_ws(",", "x_bin", "y_bin"), "count"),
+        rows(_correlations(inp), "correlation", by_table, F.concat_ws(",", "x", "y"), none, "n", "r"),
+    ])
 
 
 # ---------------------------------------------------------------- SQL stating each result

@@ -259,10 +259,16 @@ def test_csv_dialect_round_trip(spark, scratch):
     assert [f.dataType.simpleString() for f in text.schema.fields] == ["string"] * 6
 
 
-def test_too_many_category_labels_fail_clearly(spark):
-    df = spark.range(50).selectExpr("CAST(id AS STRING) AS c")
-    with pytest.raises(ValueError, match="too many category labels"):
-        fx._encoder_stages(df, ["c"], max_labels=10)
+def test_every_title_may_have_its_own_category(spark):
+    n = 300
+    series = table(spark, "series", [
+        {"anime_id": i, "title": "x", "type": "TV", "source": "s", "status": "st", "rating": "r", "airing": True,
+         "aired": f"{{'from': '1998-04-03', 'to': '{i:04d}'}}", "duration": "1 hr.", "episodes": "3", "score": 7.0,
+         "popularity": 2, "members": 3, "favorites": 4, "genre": "Drama"} for i in range(n)])
+    got = {r.anime_id: r.features for r in fx.cleaned_item_profiles(series).collect()}
+    # one place per text but the last, then eight numbers
+    assert {f["size"] for f in got.values()} == {n - 1 + 8}
+    assert [f.indices[0] for _, f in sorted(got.items())] == list(range(n))
 
 
 def test_checkpoint_root_and_work_paths(spark):
