@@ -107,6 +107,33 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(texts, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("item,changes", [
+    ("Josh buys a house for $80,000 and then puts in $50,000 in repairs. This raised the price of the house so "
+     "that the first $80,000 became more. How much profit did he make?", {"80,000": "75,500", "50,000": "42,250"}),
+    ("Josh buys a house for $80,000 and then puts in $50,000 in repairs. This raised the price of the house so "
+     "that the first $80,000 became more. How much profit did he make?", {"80,000": "950", "50,000": "700"}),
+    ("Anna picks 5 red apples from the tree. Anna gives 3 away. How many are left?",
+     {"Anna": "Peter"}),
+    ("A bus goes from Rome to the coast in 3 hours. How long does the way back to Rome take at half the speed?",
+     {"Rome": "New York City"}),
+    ("A baker sells 20 loaves every morning before noon, takes a rest with his two old dogs and bakes 12 more for "
+     "the evening guests from town.", {"takes": "then takes", "bakes": "slowly bakes"})])
+def test_leaks_in_reworded_questions(spark, item, changes):
+    changed = item
+    for old, new in changes.items():
+        changed = changed.replace(old, new)
+    texts = spark.createDataFrame([(1, f"Made up prose. {changed} More of it."), (2, item.lower())],
+                                  "doc_id bigint, text string")
+    found = find_leaks(texts, spark.createDataFrame([(7, item)], "item_id bigint, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+
+
+def test_an_answer_is_no_leak_of_its_question(spark):
+    texts = spark.createDataFrame([(1, "We know that. Paris is the capital of France.")], "doc_id bigint, text string")
+    item = spark.createDataFrame([(7, "What is the capital of France?")], "item_id bigint, text string")
+    assert find_leaks(texts, item).count() == 0
+
+
 def test_url_verdicts_match_sql(spark, small_dir):
     rows = [(1, None), (2, "no scheme"), (3, "http://NET/es/x"), (4, "x://a.net?/es/"), (5, "http://a.b/http://x.net/es/"),
             (6, "http://notexample.com/en/"), (7, "http://www.EXAMPLE.com/en/#a"), (7, "http://w.example.com/en"),
