@@ -19,6 +19,22 @@ from reelrank.llm.recompression import remove_repeated_passages
 from reelrank.session import work_path
 
 
+def _with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a written ``row_id`` of their own, in the order of doc_id.
+
+    A doc_id may be null or stand for several rows; null ones come last.
+    """
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text").asc()]
+    path = work_path(spark, "corpus-rows")
+    (docs.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row_id").alias("doc_id"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     return toxicity.without_toxic(docs, jobs.toxicity_model(spark, tables_dir))
@@ -26,22 +42,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the least id."""
-    kept = near_duplicates(docs, percent=80).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = _with_row_ids(spark, docs)
+    kept = near_duplicates(_by_row(rows), percent=80).filter("kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the 50-word passages that an earlier document has."""
-    cut = remove_repeated_passages(docs, width=50).select("doc_id", F.col("kept").alias("text"), "n_removed")
+    rows = _with_row_ids(spark, docs)
+    cut = remove_repeated_passages(_by_row(rows), width=50).select(
+        F.col("doc_id").alias("row_id"), F.col("kept").alias("text"), "n_removed")
     n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return (docs.drop("text").join(cut, "doc_id")
+    return (rows.drop("text").join(cut, "row_id")
             .withColumn("n_chars", n_chars.cast("bigint")).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _with_row_ids(spark, docs)
+    leaks = find_leaks(_by_row(rows), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
