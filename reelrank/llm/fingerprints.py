@@ -18,18 +18,39 @@ moves data.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EXACT_LANES = 4
 LIKENESS_LANES = 20
-#: A phrase ends at a sentence mark, a line end, or after a word that ends in one of these letters.
-PHRASE_END = r"(?<=[.!?,;|\n]|[enst] )"
+#: With this seed, phrase ends are about 14 bytes apart in prose, digits and capitals alike.
+_PHRASE_SEED = 25
 _MODULUS = (1 << 60) - 1
 _COUNTERS = 1 | 1 << 20 | 1 << 40
 _COUNTER = (1 << 20) - 1
 
 
+def _phrase_end() -> str:
+    """A pattern for where phrases end: at a line end, or where the last two UTF-8 bytes are of chosen sets.
+
+    The sets hold a third of ASCII each, chosen by hash.  Of other characters,
+    every sixteenth ends a phrase, so any alphabet has some, with or without
+    spaces.  An edit moves only the ends beside it.
+    """
+    def third(*place: int) -> str:
+        return "".join(f"\\x{b:02x}" for b in range(128)
+                       if b != 10 and zlib.crc32(bytes([_PHRASE_SEED, b, *place])) % 3 == 0)
+
+    sixteenth = "".join(f"\\x{b:02x}" for b in range(0x81, 0xC0, 16))
+    # E0 to EF begin characters of three bytes, which end a byte later
+    return rf"\n|(?<=[{third()}][{third(0)}]|[\x80-\xdf][{sixteenth}])"
+
+
+PHRASE_END = _phrase_end()
+
+
 def _sum(values: Column, term) -> Column:
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, x: (a + term(x)).bitwiseAND(F.lit(_MODULUS)))
 
@@ -39,9 +60,11 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     Its last element is the number of phrases.  A null text has no fingerprint.
     """
+    # one character per byte
+    raw = F.decode(F.col(text).cast("binary"), "ISO-8859-1")
     hashes = rows.withColumns({
         "_paragraphs": F.split(text, "\n"),
-        "_phrases": F.transform(F.filter(F.transform(F.split(text, PHRASE_END), F.trim), lambda p: p != ""),
+        "_phrases": F.transform(F.filter(F.transform(F.split(raw, PHRASE_END), F.trim), lambda p: p != ""),
                                 lambda p: F.xxhash64(p))})
     exact = [_sum(F.col("_paragraphs"), lambda p, k=k: F.shiftrightunsigned(F.xxhash64(p, F.lit(k)), 5))
              for k in range(EXACT_LANES)]

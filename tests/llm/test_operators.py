@@ -157,6 +157,19 @@ def test_fingerprints_ignore_order_and_see_edits(spark):
     assert prints[1][:exact] == prints[2][:exact] != prints[3][:exact]
 
 
+@pytest.mark.parametrize("letters", ["".join(map(chr, range(0x4E00, 0x4F00))), "".join(map(chr, range(0x3041, 0x3097))),
+                                     "абвгдежзийклмнопрстуфхцчшщыьэюя    ", "ABCDEFGHIJKLMNOPQRSTUVWXYZ    "])
+def test_fingerprints_see_edits_in_any_script(spark, letters):
+    r = random.Random(8)
+    text, other = ("".join(r.choices(letters, k=1500)) for _ in range(2))
+    rows = spark.createDataFrame([(text, text[:1000] + other[:500], other)], "a string, b string, c string")
+    for name in "abc":
+        rows = fingerprints.with_fingerprint(rows, name, f"print_{name}")
+    edited, unlike = rows.select(fingerprints.likeness(rows.print_a, rows.print_b),
+                                 fingerprints.likeness(rows.print_a, rows.print_c)).first()
+    assert 0.5 < edited < 0.9 and unlike < 0.4
+
+
 def test_next_row_in_descending_order(spark):
     ids = [5, -3, 40, 41, 7, 1000]
     df = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
