@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import fingerprints, hidden_markov, toxicity
+from reelrank.llm import fingerprints, hidden_markov, merkle, toxicity
 from reelrank.llm.decontamination import find_leaks
+from reelrank.llm.digest_runs import exact_duplicates
 from reelrank.llm.minhash import near_duplicates
 from reelrank.llm.packing import pack_texts
 from reelrank.llm.recompression import remove_repeated_passages
@@ -143,3 +144,28 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     cut = remove_repeated_passages(_table(spark, tables_dir, "documents"), width=50)
     return cut.select("doc_id", "n_words", "n_removed",
                       F.sha2("kept_words", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the one kept of all that equal it apart from white space."""
+    return (exact_duplicates(_table(spark, tables_dir, "documents"))
+            .withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents, checked against a copy with some tampered rows.
+
+    A row whose id's checksum is divisible by 7 is presented with one more
+    character than it has; its proof must not lead to the root.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    documents = _table(spark, tables_dir, "documents").select(*columns)
+    changed = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = (documents.withColumn("leaf", merkle.record_hash(columns))
+              .withColumn("n_chars", F.col("n_chars") + 1)
+              .select("doc_id", "lang", "leaf", F.when(changed, merkle.record_hash(columns))
+                      .otherwise(F.col("leaf")).alias("presented")))
+    return (merkle.manifest(leaves, "lang", "doc_id")
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings("proof"), 256).alias("proof_sha256"),
+                    merkle.folded("presented", "proof").alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
