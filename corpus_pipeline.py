@@ -19,20 +19,26 @@ from reelrank.llm.recompression import remove_repeated_passages
 from reelrank.session import work_path
 
 
-def _with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a written ``row_id`` of their own, in the order of doc_id.
+def _with_row_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of their own per row, ascending with doc_id, and its name.
 
-    A doc_id may be null or stand for several rows; null ones come last.
+    That is doc_id itself if it identifies every row.  If one is null or
+    stands for several rows, the rows are numbered and written (null ids last).
     """
+    key = "row_key"
+    while key.lower() in [c.lower() for c in docs.columns]:
+        key += "_"
+    if docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(key, F.col("doc_id")), key
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text").asc()]
     path = work_path(spark, "corpus-rows")
     (docs.repartitionByRange(*order).sortWithinPartitions(*order)
-     .withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path))
-    return spark.read.parquet(path)
+     .withColumn(key, F.monotonically_increasing_id()).write.parquet(path))
+    return spark.read.parquet(path), key
 
 
-def _by_row(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("row_id").alias("doc_id"), "text")
+def _by_row(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(F.col(key).alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,26 +48,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the least id."""
-    rows = _with_row_ids(spark, docs)
-    kept = near_duplicates(_by_row(rows), percent=80).filter("kept").select(F.col("doc_id").alias("row_id"))
-    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
+    rows, key = _with_row_key(spark, docs)
+    kept = near_duplicates(_by_row(rows, key), percent=80).filter("kept").select(F.col("doc_id").alias(key))
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the 50-word passages that an earlier document has."""
-    rows = _with_row_ids(spark, docs)
-    cut = remove_repeated_passages(_by_row(rows), width=50).select(
-        F.col("doc_id").alias("row_id"), F.col("kept").alias("text"), "n_removed")
-    n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return (rows.drop("text").join(cut, "row_id")
-            .withColumn("n_chars", n_chars.cast("bigint")).select(*docs.columns))
+    rows, key = _with_row_key(spark, docs)
+    cut = remove_repeated_passages(_by_row(rows, key), width=50).select(
+        F.col("doc_id").alias(key), F.struct("kept", "n_removed").alias(f"{key}_cut"))
+    result = F.col(f"{key}_cut")
+    n_chars = F.when(result["n_removed"] > 0, F.char_length(result["kept"])).otherwise(F.col("n_chars"))
+    changed = {"text": result["kept"], "n_chars": n_chars.cast("bigint")}
+    return rows.join(cut, key).select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    rows = _with_row_ids(spark, docs)
-    leaks = find_leaks(_by_row(rows), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(*docs.columns)
+    rows, key = _with_row_key(spark, docs)
+    leaks = find_leaks(_by_row(rows, key), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias(key)), key, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -191,7 +191,8 @@ def find_leaks(texts: DataFrame, benchmark: DataFrame, window: int = WINDOW, sha
     """Texts that hold a benchmark item: doc_id, item_id and covered share.
 
     ``texts`` needs doc_id and text, ``benchmark`` item_id and text; other
-    columns are ignored.  Null texts and items hold nothing.  An item of
+    columns are ignored.  Null texts and items hold nothing; an item without an
+    id is found as well.  An item of
     fewer than ``window`` words is one window of its own length if it has at
     least half as many, and is too short to tell otherwise.  Repeated rows
     give their findings once.
@@ -209,7 +210,7 @@ def find_leaks(texts: DataFrame, benchmark: DataFrame, window: int = WINDOW, sha
 
 
 def _finder(block: pa.Table, window: int, share: float):
-    ids = block.column("item_id").to_numpy()
+    ids = block.column("item_id").combine_chunks().cast(pa.int64())
     texts = block.column("text")
 
     def prepared():
@@ -235,11 +236,11 @@ def _finder(block: pa.Table, window: int, share: float):
                         for (doc, n), matched in pairs.items():
                             part = items[n].covered(text, matched, size, share)
                             best[doc, n] = max(best[doc, n], part)
-                rows = [(lo + doc, ids[n], part) for (doc, n), part in best.items() if part]
+                rows = [(lo + doc, n, part) for (doc, n), part in best.items() if part]
                 if rows:
                     doc, item, part = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(doc)), pa.array(item, pa.int64()), pa.array(part)],
+                        [batch.column(0).take(pa.array(doc)), ids.take(pa.array(item)), pa.array(part)],
                         names=["doc_id", "item_id", "share"])
 
     return run

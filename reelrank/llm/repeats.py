@@ -171,6 +171,11 @@ def _judged(zones: DataFrame, earlier_only: bool) -> DataFrame:
             .select("doc_id", "base", "start", "n", "repeat", "open"))
 
 
+def _delete(spark, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def repeated_windows(texts: DataFrame, split: Callable, width: int, rounds: list[Anchors],
                      earlier_only: bool) -> DataFrame:
     """Runs of windows that occur elsewhere: doc_id, start, n.
@@ -195,6 +200,8 @@ def repeated_windows(texts: DataFrame, split: Callable, width: int, rounds: list
              .select("doc_id", "base", "text", "zones")
              .mapInArrow(slicer(split, width), SLICES).write.parquet(f"{root}/slices-{k}"))
             slices = spark.read.parquet(f"{root}/slices-{k}")
+        if k:  # nothing reads the last round's slices any more
+            _delete(spark, f"{root}/slices-{k - 1}")
     return found
 
 
