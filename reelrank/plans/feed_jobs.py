@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import feed
 from reelrank.operators import serving
@@ -72,6 +73,26 @@ def stream_top_k_window_scope(spark: SparkSession, tables_dir: str, k: int = fee
     return feed.top_per_window(final, k).select("window_start", "rank", "anime_id", "count")
 
 
+def trending_window_scope_snapshots(spark: SparkSession, tables_dir: str, k: int = feed.TOP_K) -> DataFrame:
+    """After each micro-batch, the top list of every window that it touched.
+
+    The lists are stored by batch id, in a folder per range of ids that a
+    replay replaces as a whole, and returned as read back.
+    """
+    lists = feed.stream_top_k_per_touched_window(_events(spark, tables_dir), k)
+    path = work_path(spark, "window_lists")
+    (lists.withColumn("batches", F.floor(F.col("batch") / feed.BATCH_RANGE)).repartition("batches")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batches").parquet(path))
+    return spark.read.schema(lists.schema).parquet(path).select(
+        "source_file", "window_start", "window_end", "rank", "anime_id", "count")
+
+
+def rising_titles(spark: SparkSession, tables_dir: str, size: str = "30 minutes", slide: str = "10 minutes",
+                  k: int = feed.TOP_K) -> DataFrame:
+    """Every ten minutes, the titles with most plays gained over the half hour before."""
+    return serving.rising_titles(_events(spark, tables_dir), read_table(spark, tables_dir, "series"), size, slide, k)
+
+
 def trending_snapshot_round_trip(spark: SparkSession, tables_dir: str,
                                  k: int = feed.TOP_K) -> DataFrame:
     """Publish the stream's latest top list as a column-oriented snapshot
@@ -161,6 +182,39 @@ SELECT make_timestamp(ws_us) AS window_start,
 FROM final QUALIFY rank <= 15
 """
 
+TRENDING_WINDOW_SCOPE_SNAPSHOTS_SQL = with_ctes(EVENTS, REPLAY) + """,
+touched AS (SELECT DISTINCT batch, source_file, ws_us FROM updates),
+latest AS (
+  SELECT t.batch, t.source_file, u.anime_id, u.ws_us, max(u.count) AS count
+  FROM touched t JOIN updates u ON u.ws_us = t.ws_us AND u.batch <= t.batch GROUP BY ALL)
+SELECT source_file, make_timestamp(ws_us) AS window_start, make_timestamp(ws_us + 600000000) AS window_end,
+       CAST(row_number() OVER (PARTITION BY batch, ws_us ORDER BY count DESC, anime_id) AS INTEGER) AS rank,
+       anime_id, CAST(count AS BIGINT) AS count
+FROM latest QUALIFY rank <= 15
+"""
+
+RISING_TITLES_SQL = with_ctes(TITLES, EVENTS) + r""",
+plays AS (
+  SELECT DISTINCT time, received_at, anime_id AS raw_id, watchDuration,
+         TRY_CAST(regexp_replace(trim(anime_id), '\.0+$', '') AS BIGINT) AS anime_id
+  FROM watch_events
+  WHERE time >= TIMESTAMPTZ '2000-01-01 00:00:00+00' AND time <= received_at + INTERVAL 1 DAY),
+counts AS (
+  SELECT anime_id, start, count(*) FILTER (WHERE start <= slot AND slot < start + 3) AS count,
+         count(*) FILTER (WHERE start - 3 <= slot AND slot < start) AS before
+  FROM (SELECT p.anime_id, epoch_us(time) // 600000000 AS slot, epoch_us(time) // 600000000 - s AS start
+        FROM plays p, range(-3, 3) r(s) WHERE p.anime_id IS NOT NULL)
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(count - before AS BIGINT) AS rise,
+         CAST(row_number() OVER (PARTITION BY start ORDER BY count - before DESC, count DESC, anime_id) AS INTEGER) AS rank
+  FROM counts WHERE count > before QUALIFY rank <= 15)
+SELECT make_timestamp(start * 600000000) AS window_start, make_timestamp((start + 3) * 600000000) AS window_end,
+       r.rank, r.anime_id, t.title, r.count, r.before, r.rise
+FROM ranked r JOIN titles t USING (anime_id)
+WHERE t.genre IS NULL OR NOT (contains(t.genre, 'Hentai') OR contains(t.genre, 'hentai'))
+"""
+
 TRENDING_SNAPSHOT_ROUND_TRIP_SQL = with_ctes(EVENTS, REPLAY) + """,
 top AS (SELECT batch, anime_id, ws_us, we_us, count,
                row_number() OVER (PARTITION BY batch ORDER BY count DESC, anime_id, ws_us) AS rank
