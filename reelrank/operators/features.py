@@ -156,6 +156,18 @@ def _usable(items: DataFrame, required: list[str]) -> DataFrame:
     return items.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in required)))
 
 
+def item_encoder(series: DataFrame) -> PipelineModel:
+    """The category and tag indexes of ``item_profiles``, learned over its titles."""
+    kept = _usable(_parsed_items(series), ITEM_CATEGORIES + ITEM_COUNTERS)
+    return _fit_item_pipeline(kept, ITEM_CATEGORIES, ITEM_COUNTERS, [])
+
+
+def encoded_items(series: DataFrame, encoder: PipelineModel) -> DataFrame:
+    """One feature vector per usable title by given indexes: (anime_id, features)."""
+    kept = _usable(_parsed_items(series), ITEM_CATEGORIES + ITEM_COUNTERS)
+    return encoder.transform(kept).select("anime_id", "features")
+
+
 def item_profiles(series: DataFrame) -> DataFrame:
     """One feature vector per usable title: (anime_id, features).
 
@@ -164,9 +176,7 @@ def item_profiles(series: DataFrame) -> DataFrame:
     members, favorites, then tag counts.  Encoders are learned over the kept
     titles.
     """
-    kept = _usable(_parsed_items(series), ITEM_CATEGORIES + ITEM_COUNTERS)
-    model = _fit_item_pipeline(kept, ITEM_CATEGORIES, ITEM_COUNTERS, [])
-    return model.transform(kept).select("anime_id", "features")
+    return encoded_items(series, item_encoder(series))
 
 
 def _numbered(counts: DataFrame, by: list[Column]) -> DataFrame:

@@ -103,9 +103,11 @@ def als_estimator(rank: int = 25, reg: float = 0.1, max_iter: int = 10, seed: in
 
 
 def _session_blocks(df: DataFrame) -> int:
-    """ALS blocks per side: as many as the session's shuffle partitions, which
-    are set for the cluster's full size even if executors join later."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """ALS blocks per side: the session's ``spark.reelrank.factorBlocks``, else as
+    many as its shuffle partitions, which are set for the cluster's full size
+    even if executors join later.  On one machine, its cores are enough."""
+    conf = df.sparkSession.conf
+    return max(1, int(conf.get("spark.reelrank.factorBlocks", conf.get("spark.sql.shuffle.partitions"))))
 
 
 def fit_als(train: DataFrame, **params) -> ALSModel:
@@ -198,24 +200,19 @@ def model_report(scored: DataFrame) -> DataFrame:
 
     The factor model and the blend are scored only on pairs it keeps.
     """
-    def one(model, col, split, kept_only):
-        rows = scored.where(F.col("split") == split)
-        if kept_only:
-            rows = rows.where("als_kept")
-        return rmse(rows, prediction=col).select(
-            F.lit(model).alias("model"), F.lit(split).alias("split"), "rows", "rmse")
-
-    parts = [one("item_mean", "p0", "validation", False),
-             one("user_mean", "p1", "validation", False),
-             one("forest", "p2", "validation", False),
-             one("linear", "p3", "validation", False),
-             one("als", "p4", "validation", True),
-             one("blend", "prediction", "validation", True),
-             one("blend", "prediction", "test", True)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [("item_mean", "p0", "validation"), ("user_mean", "p1", "validation"), ("forest", "p2", "validation"),
+             ("linear", "p3", "validation"), ("als", "p4", "validation"), ("blend", "prediction", "validation"),
+             ("blend", "prediction", "test")]
+    figures = []
+    for n, (_, column, split) in enumerate(parts):
+        counts = F.col("split") == split
+        if column in ("p4", "prediction"):
+            counts &= F.col("als_kept")
+        error = F.when(counts, F.pow(F.col(column) - F.col(LABEL), 2))
+        figures += [F.count_if(counts).alias(f"n{n}"), F.sqrt(F.avg(error)).alias(f"e{n}")]
+    rows = F.array(*[F.struct(F.lit(model).alias("model"), F.lit(split).alias("split"), F.col(f"n{n}").alias("rows"),
+                              F.col(f"e{n}").alias("rmse")) for n, (model, _, split) in enumerate(parts)])
+    return scored.agg(*figures).select(F.inline(rows))
 
 
 def quality_report(frame: DataFrame, als_train: DataFrame | None = None) -> DataFrame:

@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from reelrank.operators import models as md
 from reelrank.operators import ratings as rt
+from reelrank.operators.joined_least_squares import fit_joined
 from reelrank.plans import feature_jobs, model_jobs, serving_jobs
 from reelrank.sources.tables import read_table
 
@@ -108,7 +110,12 @@ def test_report_rows_fixed_by_split(spark, small_dir):
     n_val = frame.where("split = 'validation'").count()
     for m in ("item_mean", "user_mean", "forest", "linear"):
         assert report[(m, "validation")].rows == n_val
-    assert report[("als", "validation")].rows == report[("blend", "validation")].rows <= n_val
+    known = frame.where("split = 'train'")
+    for split in ("validation", "test"):
+        rows = frame.where(f"split = '{split}'")
+        n = (rows.join(known, "user_id", "left_semi").join(known, "anime_id", "left_semi")).count()
+        assert report[("blend", split)].rows == n
+    assert report[("als", "validation")].rows == report[("blend", "validation")].rows
 
 
 def test_fresh_store_answers_every_request(spark, small_dir):
@@ -120,3 +127,33 @@ def test_fresh_store_answers_every_request(spark, small_dir):
     lookups = {r.request_id: r.user_name for r in read_table(spark, small_dir, "lookups").collect()}
     got = {r.request_id: r.source for r in answers.collect()}
     assert got == {k: "personal" if n in known else "fallback" for k, n in lookups.items()}
+
+
+def test_joined_least_squares_equal_a_fit_on_joined_rows(spark):
+    r = np.random.default_rng(5)
+    users, items = r.normal(size=(40, 3)) * [1, 100, 1e4], np.hstack([r.normal(size=(30, 4)), np.ones((30, 1))])
+    pairs = [(u, t, float(users[u] @ [1, .01, 1e-4] + items[t, 0] + r.normal())) for u in range(40) for t in range(30)
+             if r.random() < 0.4]
+    x = np.array([np.concatenate([[1], users[u], items[t]]) for u, t, _ in pairs])
+    scale = np.abs(x).max(0)
+    want = (x / scale) @ np.linalg.lstsq(x / scale, np.array([y for *_, y in pairs]), rcond=None)[0]
+
+    def table(vectors, key):
+        return spark.createDataFrame([(n, Vectors.dense(v)) for n, v in enumerate(vectors)], [key, "features"])
+
+    ratings = spark.createDataFrame(pairs, "user_id bigint, anime_id bigint, my_score double")
+    sides = table(users, "user_id"), table(items, "anime_id")
+    got = {(p.user_id, p.anime_id): p.prediction for p in fit_joined(ratings, *sides).predict(ratings, *sides).collect()}
+    assert np.allclose([got[u, t] for u, t, _ in pairs], want, atol=1e-8)
+
+
+def test_stored_models_score_as_before(spark, small_dir):
+    rows = model_jobs.score_from_stored_models(spark, small_dir).collect()
+    frame = feature_jobs.assemble_training_frame(spark, small_dir)
+    assert len(rows) == frame.where("split <> 'train'").count()
+    assert all(abs(x.fitted - x.prediction) < 1e-9 for x in rows)
+    train = frame.where("split = 'train'")
+    means = {x.anime_id: x[1] for x in train.groupBy("anime_id").avg("my_score").collect()}
+    overall = train.agg({"my_score": "avg"}).first()[0]
+    assert all(abs(x.p0 - means.get(x.anime_id, overall)) < 1e-9 for x in rows)
+    assert all(abs(x.prediction - (x.p0 + x.p1 + x.p2 + x.p3) * 0.1 - 0.6 * x.p4) < 1e-9 for x in rows)
