@@ -188,3 +188,36 @@ def test_licenses_come_from_the_nearest_directory(spark):
                    "a/c/d/y.py": ("Apache-2.0", "inherited", "a/c"), "a/c/COPYING": ("Apache-2.0", "own", None),
                    "z.py": (None, None, None), None: (None, None, None), "a/b/own.py": ("GPL-3.0", "own", None),
                    "q/talk.py": (None, None, None)}
+
+
+@pytest.mark.parametrize("text,license", [
+    ("MIT License", "MIT"), ("Licensed under the MIT license.", "MIT"), ("GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"),
+    ("   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n  Copyright (C) 2007", "GPL-3.0"),
+    ("# SPDX-License-Identifier: MIT\ncode", "MIT"), ("// SPDX-License-Identifier: Apache-2.0\ncode", "Apache-2.0"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+     "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation "
+     "the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to "
+     "permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n\nmore", "MIT"),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+     "following conditions are met:\n\n1. Source", "BSD-2-Clause"),
+    ("You need no permission to walk here\n\nand a licence for fishing", None)])
+def test_license_texts_headers_and_identifiers(spark, text, license):
+    files = spark.createDataFrame([("a/LICENSE", text), ("a/b.c", None)], "path string, text string")
+    assert {(r.path, r.license) for r in scan_licenses(files).collect()} == {("a/LICENSE", license), ("a/b.c", license)}
+
+
+def test_inheritance_matches_a_walk_up_the_tree(spark):
+    r = random.Random(9)
+    folders = {"/".join(r.choices("abc", k=r.randint(0, 4))) for _ in range(40)}
+    texts = {"MIT": "MIT License", "ISC": "ISC License", "Apache-2.0": "SPDX-License-Identifier: Apache-2.0"}
+    given = {d: r.choice(list(texts)) for d in sorted(folders) if r.random() < 0.3}
+    rows = [(f"{d}/x.py".lstrip("/"), "code") for d in folders]
+    rows += [(f"{d}/LICENSE".lstrip("/"), texts[name]) for d, name in given.items()]
+
+    def inherited(folder):
+        while folder not in given and folder:
+            folder = folder.rpartition("/")[0]
+        return given.get(folder)
+
+    got = {x.path: x.license for x in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {p: inherited(p.rpartition("/")[0]) for p, _ in rows}
