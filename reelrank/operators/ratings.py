@@ -14,7 +14,7 @@ a viewer lists a title only once apart from edits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import number, whole_number
@@ -71,6 +71,32 @@ def viewer_activity(entries: DataFrame, viewers: DataFrame) -> DataFrame:
         "user_id", "username", "titles", "ratings", "mean_score", "rewatched_share")
 
 
+def episode_dropoff(entries: DataFrame, series: DataFrame) -> DataFrame:
+    """Per title and last watched episode: who stopped there and who got that far.
+
+    The last episode of a current entry is at most the title's number of
+    episodes, where the catalog knows it.  Entries without a watched episode
+    and titles outside the catalog are left out.  Of equally late lines with
+    the same score, the one further on counts.
+    """
+    edit = F.struct(number("my_last_updated").alias("updated"), number("my_score").alias("score"),
+                    whole_number("my_watched_episodes").alias("watched"))
+    watched = (entries.select("username", whole_number("anime_id").alias("anime_id"), edit.alias("edit"))
+               .where("username IS NOT NULL AND anime_id IS NOT NULL")
+               .groupBy("username", "anime_id").agg(F.max("edit").alias("edit"))
+               .select("anime_id", F.col("edit.watched").alias("watched")).where("watched >= 1"))
+    length = whole_number("episodes")
+    titles = series.select("anime_id", F.when(length > 0, length).alias("length")).dropDuplicates(["anime_id"])
+    stopped = (watched.join(titles, "anime_id")
+               .groupBy("anime_id", F.least("watched", "length").alias("episode"))
+               .agg(F.count("*").alias("stopped"), F.first("length").alias("length")))
+    title = Window.partitionBy("anime_id")
+    reached = F.sum("stopped").over(title.orderBy(F.desc("episode")))
+    return stopped.select("anime_id", "episode", "stopped", reached.alias("reached"),
+                          (reached / F.sum("stopped").over(title)).alias("share"),
+                          F.coalesce(F.col("episode") == F.col("length"), F.lit(False)).alias("final"))
+
+
 def real_score(score: Column | str, rule: str = "positive") -> Column:
     """A real score: ``0 < s <= 10`` (``positive``) or ``s <= 10, s != 0``."""
     s = F.col(score) if isinstance(score, str) else score

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.parsing import split_tags
 from reelrank.operators import catalog as cat
-from reelrank.operators import genres
+from reelrank.operators import franchises, genres
 from reelrank.plans.sql_common import EVENTS, RATINGS, TITLES, WHOLE, with_ctes
 from reelrank.session import work_path
 from reelrank.sources.files import read_csv, write_csv
@@ -86,8 +86,33 @@ def blocked_genre_filter(spark: SparkSession, tables_dir: str,
     return cat.blocked_genre_filter(read_table(spark, tables_dir, "series"), terms)
 
 
+def franchise_watch_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Related titles as franchises, each listed in the order it aired."""
+    return franchises.franchise_watch_order(read_table(spark, tables_dir, "series"))
+
+
 # ---------------------------------------------------------------- SQL stating each result
 
+FRANCHISE_WATCH_ORDER_SQL = "WITH RECURSIVE " + TITLES + r""",
+named AS (
+  SELECT anime_id AS a, TRY_CAST(unnest(regexp_extract_all(related, '''id'': (\d+)', 1)) AS BIGINT) AS b
+  FROM titles),
+links AS (
+  SELECT a, b FROM named WHERE b IN (SELECT anime_id FROM titles)
+  UNION SELECT b, a FROM named WHERE b IN (SELECT anime_id FROM titles)),
+reachable AS (
+  SELECT anime_id AS a, anime_id AS b FROM titles
+  UNION SELECT r.a, l.b FROM reachable r JOIN links l ON l.a = r.b),
+franchises AS (SELECT a AS anime_id, min(b) AS franchise_id, count(*) AS titles FROM reachable GROUP BY a),
+dated AS (
+  SELECT anime_id, title, TRY_CAST(regexp_extract(aired, '''from'': ''(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS first_aired
+  FROM titles)
+SELECT anime_id, franchise_id,
+       row_number() OVER (PARTITION BY franchise_id ORDER BY first_aired NULLS LAST, anime_id) AS position,
+       title, first_aired, f.titles
+FROM dated JOIN franchises f USING (anime_id)
+"""
+
 INGEST_CATALOG_SQL = with_ctes(TITLES) + f"""
 SELECT anime_id, title, type, source, status, rating, airing,
        {WHOLE.format('episodes')} AS episodes,

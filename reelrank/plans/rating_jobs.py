@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import whole_number
+from reelrank.operators import catalog as cat
 from reelrank.operators import ratings as rt
-from reelrank.plans.sql_common import RATINGS, SPLIT, WHOLE, with_ctes
-from reelrank.session import work_path
+from reelrank.operators.editions import dense_ratings
+from reelrank.plans.sql_common import RATINGS, SPLIT, TITLES, WHOLE, with_ctes
+from reelrank.session import reliable_checkpoint, work_path
 from reelrank.sources.stores import read_parquet, report, write_parquet
 from reelrank.sources.tables import read_table
 
@@ -103,9 +105,83 @@ def viewer_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.viewer_activity(read_table(spark, tables_dir, "list_entries"),
                               read_table(spark, tables_dir, "viewers"))
 
+def episode_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title, how many viewers got how far: the episodes at which they give up."""
+    return rt.episode_dropoff(read_table(spark, tables_dir, "list_entries"),
+                              read_table(spark, tables_dir, "series"))
+
+
+def publish_cleaned_edition(spark: SparkSession, tables_dir: str, per_viewer: int = 10,
+                            per_title: int = 10) -> DataFrame:
+    """Write ratings, accounts and titles that agree with each other.
+
+    Only ratings of known accounts and catalog titles are kept, and among
+    them only viewers and titles with enough ratings left.  The three
+    tables lie side by side in one new folder; what was removed is
+    reported.  Returns the written ratings.
+    """
+    viewers, series = read_table(spark, tables_dir, "viewers"), read_table(spark, tables_dir, "series")
+    known = reliable_checkpoint(
+        _ratings(spark, tables_dir).select("username", "anime_id", "my_score")
+        .join(viewers.select("username"), "username", "left_semi")
+        .join(series.select("anime_id"), "anime_id", "left_semi"))
+    dense = dense_ratings(known, per_viewer, per_title).select(
+        "username", "anime_id", "my_score", "viewer_ratings", "title_ratings")
+    root = work_path(spark, "cleaned_edition")
+    kept = read_parquet(spark, write_parquet(dense, f"{root}/ratings", sort_within=["username", "anime_id"]))
+    write_parquet(viewers.join(kept.select("username"), "username", "left_semi").select(*viewers.columns),
+                  f"{root}/accounts", sort_within=["user_id"])
+    write_parquet(cat.typed_catalog(series).join(kept.select("anime_id"), "anime_id", "left_semi"),
+                  f"{root}/titles", sort_within=["anime_id"])
+
+    def sizes(ratings):
+        return (ratings.count(), ratings.select("username").distinct().count(),
+                ratings.select("anime_id").distinct().count())
+
+    removed = [a - b for a, b in zip(sizes(known), sizes(kept))]
+    report("publish_cleaned_edition", path=root, ratings_removed=removed[0], usernames_removed=removed[1],
+           titles_removed=removed[2])
+    return kept
+
 
 # ---------------------------------------------------------------- SQL stating each result
 
+EPISODE_DROPOFF_SQL = with_ctes(TITLES, f"""
+latest AS (
+  SELECT username, {WHOLE.format("anime_id")} AS aid, {WHOLE.format("my_watched_episodes")} AS watched
+  FROM list_entries WHERE username IS NOT NULL AND aid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY username, aid
+                             ORDER BY TRY_CAST(trim(my_last_updated) AS DOUBLE) DESC NULLS LAST,
+                                      TRY_CAST(trim(my_score) AS DOUBLE) DESC NULLS LAST,
+                                      watched DESC NULLS LAST) = 1)""", f"""
+lengths AS (SELECT anime_id, {WHOLE.format("episodes")} AS length FROM titles)""", """
+last_episodes AS (
+  SELECT anime_id, length, CASE WHEN length > 0 THEN least(watched, length) ELSE watched END AS episode
+  FROM latest JOIN lengths ON anime_id = aid WHERE watched >= 1)""", """
+stops AS (
+  SELECT anime_id, episode, count(*) AS stopped, any_value(length) AS length
+  FROM last_episodes GROUP BY anime_id, episode)""") + """
+SELECT a.anime_id, a.episode, a.stopped, sum(b.stopped) FILTER (b.episode >= a.episode) AS reached,
+       reached / sum(b.stopped) AS share, coalesce(a.episode = a.length, false) AS final
+FROM stops a JOIN stops b ON a.anime_id = b.anime_id GROUP BY a.anime_id, a.episode, a.stopped, a.length
+"""
+
+# Each round keeps the ratings whose viewer and title had enough in the round before.
+PUBLISH_CLEANED_EDITION_SQL = "WITH RECURSIVE " + RATINGS.strip() + """,
+peeled AS (
+  SELECT 0 AS round, username, anime_id, my_score,
+         count(*) OVER (PARTITION BY username) AS v, count(*) OVER (PARTITION BY anime_id) AS t
+  FROM ratings
+  WHERE username IN (SELECT username FROM viewers) AND anime_id IN (SELECT anime_id FROM series)
+  UNION ALL
+  SELECT round + 1, username, anime_id, my_score,
+         count(*) OVER (PARTITION BY username), count(*) OVER (PARTITION BY anime_id)
+  FROM (SELECT *, min(least(v, t)) OVER () AS fewest FROM peeled)
+  WHERE v >= 10 AND t >= 10 AND fewest < 10)
+SELECT username, anime_id, my_score, v AS viewer_ratings, t AS title_ratings
+FROM (SELECT *, min(least(v, t)) OVER (PARTITION BY round) AS fewest FROM peeled) WHERE fewest >= 10
+"""
+
 VIEWER_RATING_ACTIVITY_SQL = r"""
 WITH lines AS (
   SELECT username, TRY_CAST(regexp_replace(trim(anime_id), '\.0+$', '') AS BIGINT) AS aid,
