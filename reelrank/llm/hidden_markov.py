@@ -6,9 +6,12 @@ ENDINGS groups of all other words by how they end.  Within a group, a word
 has its add-one share of the group's training tokens, with one place for
 words never seen, so the probabilities of all texts sum to one.
 
-Training: tasks run the forward and backward recursions of Baum-Welch on
-their texts and Spark sums the expected counts.  Every training text counts
-in every pass; only the starting point comes from a bounded sample.
+Training: texts are stored once as symbols, in SLICES parts.  Tasks run the
+forward and backward recursions of Baum-Welch over whole texts and Spark
+sums the expected counts.  The first rounds update the model after every
+part, blending its counts into a running total, so states form within few
+readings of the corpus; the last pass takes exact counts over all parts.
+Every training text counts alike, at every size.
 Scoring: the scaled forward recursion over each whole text.
 
 Word counts live in a table that grows with the corpus.  Tasks carry the
@@ -31,10 +34,10 @@ STATES = 12
 SYMBOLS = 1 << 14
 ENDINGS = 1 << 12
 REMEMBERED = 1 << 18
-#: Training reads a text in stretches of this many tokens.
-STRETCH = 64
-#: Texts that give the starting point, at most.
-SAMPLE = 1_000
+#: Parts of the training texts, each with its own update of the model.
+SLICES = 16
+#: Symbols whose recursions run side by side in a task; a longer text runs alone.
+SIDE_BY_SIDE = 1 << 18
 END = SYMBOLS + ENDINGS
 
 
@@ -62,7 +65,6 @@ class Vocabulary:
 @dataclass
 class Model:
     start: np.ndarray       # of the first token
-    inner: np.ndarray       # of a later stretch's first token, in training only
     transitions: np.ndarray
     emissions: np.ndarray   # symbol by state
 
@@ -93,7 +95,16 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def _vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(REMEMBERED).toArrow()
+    # words by classes of like frequency; the classes that fit are taken whole
+    frequency = F.floor(F.log2("n") * 8)
+    taken, least = 0, None
+    for r in sorted(counts.groupBy(frequency.alias("f")).agg(F.count("*").alias("v")).collect(), reverse=True):
+        taken += r.v
+        if taken > REMEMBERED:
+            break
+        least = r.f
+    common = counts.filter(F.lit(False) if least is None else frequency >= least).toArrow()
+    common = common.sort_by([("n", "descending"), ("word", "ascending")])
     words = common.column("word").to_numpy().view(U64)
     ending, n = common.column("ending").to_numpy().astype(np.int64), common.column("n").to_numpy()
     symbols = np.where(np.arange(len(words)) < SYMBOLS, np.arange(len(words)), SYMBOLS + ending)
@@ -113,82 +124,107 @@ def _with_ends(symbols: np.ndarray, first: np.ndarray):
     return out, first + np.arange(texts + 1)
 
 
-def _expected_counts(model: Model, tokens: np.ndarray, first: np.ndarray, totals: list[np.ndarray]):
-    """Add the expected counts of all stretches of these texts to ``totals``."""
-    size = np.diff(first)
-    pieces = -(-size // STRETCH)
-    text = np.repeat(np.arange(len(size)), pieces)
-    number = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begin = first[text] + number * STRETCH
-    length = np.minimum(first[text + 1] - begin, STRETCH)
+def _side_by_side(first: np.ndarray):
+    """Texts from the longest down: their order, first tokens, and how many have a token ``t``."""
+    length = np.diff(first)
     order = np.argsort(-length, kind="stable")
-    begin, length, number = begin[order], length[order], number[order]
-    running = [int(np.searchsorted(-length, -t, "left")) for t in range(length[0])]
-    forward, scale, states = [], [], model.start.shape[0]
-    now = np.where(number[:, None] == 0, model.start, model.inner)
+    running = np.searchsorted(-length[order], -np.arange(length.max(initial=0)), "left")
+    return order, first[:-1][order], running
+
+
+def expected_counts(model: Model, tokens: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Expected uses of each start, transition and emission over whole texts."""
+    _, begin, running = _side_by_side(first)
+    states = len(model.start)
+    transitions, emissions = np.zeros((states, states)), np.zeros((len(model.emissions), states))
+    forward, scale, now = [], [], np.broadcast_to(model.start, (len(begin), states))
     for t, n in enumerate(running):
         now = (now if t == 0 else now[:n] @ model.transitions) * model.emissions[tokens[begin[:n] + t]]
         scale.append(now.sum(axis=1, keepdims=True))
         now = now / scale[-1]
         forward.append(now)
-    start, inner, transitions, emissions = totals
-    back = np.ones((running[-1], states))
-    weights = np.empty((len(tokens), states))
+    back, weights = np.ones((0, states)), np.empty((len(tokens), states))
     for t in range(len(running) - 1, -1, -1):
         n = running[t]
-        if len(back) < n:
-            back = np.concatenate([back, np.ones((n - len(back), states))])
+        back = np.concatenate([back, np.ones((n - len(back), states))])
         weights[begin[:n] + t] = forward[t] * back
         if t:
             ahead = model.emissions[tokens[begin[:n] + t]] * back / scale[t]
             transitions += forward[t - 1][:n].T @ ahead * model.transitions
             back = ahead @ model.transitions.T
-    start += weights[begin[number == 0]].sum(axis=0)
-    inner += weights[begin[number > 0]].sum(axis=0)
     for k in range(states):
-        emissions[:, k] += np.bincount(tokens, weights[:, k], END + 1)
-
-
-def _no_counts(states: int) -> list[np.ndarray]:
-    return [np.zeros(states), np.zeros(states), np.zeros((states, states)), np.zeros((END + 1, states))]
+        emissions[:, k] = np.bincount(tokens, weights[:, k], len(emissions))
+    return [weights[begin].sum(axis=0), transitions, emissions]
 
 
 def _estimate(totals: list[np.ndarray], spread: np.ndarray) -> Model:
     """Most likely parameters, smoothed towards the symbols' overall shares."""
-    start, inner, transitions, emissions = totals
+    start, transitions, emissions = totals
     emissions = emissions + 50 * spread[:, None]
-    return Model((start + 0.1) / (start + 0.1).sum(), (inner + 0.1) / (inner + 0.1).sum(),
+    return Model((start + 0.1) / (start + 0.1).sum(),
                  (transitions + 0.1) / (transitions + 0.1).sum(axis=1, keepdims=True),
                  emissions / emissions.sum(axis=0))
 
 
-def _encoded(vocabulary: Vocabulary, column):
-    for _, _, data, offsets in text_chunks(column):
-        words, ending, first = _words(data, offsets)
-        yield _with_ends(vocabulary.look_up(words, ending)[2], first)
+def _as_symbols(vocabulary: Vocabulary):
+    """A mapInArrow function from (part, text) to (part, size, symbols)."""
 
+    def encode(batches):
+        for batch in batches:
+            for lo, hi, data, offsets in text_chunks(batch.column(1)):
+                words, ending, first = _words(data, offsets)
+                tokens, first = _with_ends(vocabulary.look_up(words, ending)[2], first)
+                raw = tokens.astype("<u2").tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(lo, hi - lo), pa.array(np.diff(first)),
+                     pa.array([raw[2 * a:2 * b] for a, b in zip(first[:-1], first[1:])], pa.binary())],
+                    names=["part", "size", "symbols"])
 
-def _starting_point(sample: pa.Table, vocabulary: Vocabulary, spread: np.ndarray, passes: int = 25) -> Model:
-    rng = np.random.default_rng(3)
-    emissions = spread[:, None] * rng.gamma(1.0, 1.0, (END + 1, STATES)) + 1e-12
-    even = np.full(STATES, 1 / STATES)
-    model = Model(even, even, 0.9 * np.eye(STATES) + 0.1 / STATES, emissions / emissions.sum(axis=0))
-    encoded = list(_encoded(vocabulary, sample.column("text"))) if len(sample) else []
-    for _ in range(passes if encoded else 0):
-        totals = _no_counts(STATES)
-        for tokens, first in encoded:
-            _expected_counts(model, tokens, first, totals)
-        model = _estimate(totals, spread)
-    return model
+    return encode
 
 
-def train(texts: DataFrame, passes: int = 2) -> tuple[Model, Vocabulary, DataFrame]:
-    """Fit on all of ``texts`` (doc_id, text).  Also returns the word counts' table."""
+def _summed_counts(encoded: DataFrame, model: Model) -> list[np.ndarray]:
+    """Expected counts over all texts of ``encoded`` (size, symbols), summed by Spark."""
+
+    def expect(batches):
+        totals = np.zeros((1 + STATES + END + 1, STATES))
+        for batch in batches:
+            ends = np.cumsum(batch.column(0).to_numpy())
+            lo = 0
+            while lo < len(batch):
+                before = ends[lo - 1] if lo else 0
+                hi = max(lo + 1, int(np.searchsorted(ends, before + SIDE_BY_SIDE, "right")))
+                tokens = np.frombuffer(b"".join(batch.column(1).slice(lo, hi - lo).to_pylist()), "<u2").astype(np.int32)
+                start, transitions, emissions = expected_counts(model, tokens, np.append(0, ends[lo:hi] - before))
+                totals[0] += start
+                totals[1:1 + STATES] += transitions
+                totals[1 + STATES:] += emissions
+                lo = hi
+        some = np.flatnonzero(totals.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(totals[some, k]) for k in range(STATES))],
+                                         names=["row", *columns])
+
+    columns = [f"s{k}" for k in range(STATES)]
+    # one row per symbol and state: a fixed number
+    summed = (encoded.select("size", "symbols")
+              .mapInArrow(expect, "row bigint, " + ", ".join(f"{c} double" for c in columns))
+              .groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toArrow())
+    rows = np.zeros((1 + STATES + END + 1, STATES))
+    rows[summed.column("row").to_numpy()] = np.stack([summed.column(c).to_numpy() for c in columns], 1)
+    return [rows[0], rows[1:1 + STATES], rows[1 + STATES:]]
+
+
+def train(texts: DataFrame, rounds: int = 2) -> tuple[Model, Vocabulary, DataFrame]:
+    """Fit on all of ``texts`` (doc_id, text).  Also returns the word counts' table.
+
+    ``rounds``: readings of the corpus with an update after every part,
+    before the last pass.
+    """
     spark = texts.sparkSession
-    path = work_path(spark, "word-counts")
+    path = work_path(spark, "language-model")
     texts = texts.select("doc_id", "text")
-    count_words(texts).write.parquet(path)
-    counts = spark.read.parquet(path)
+    count_words(texts).write.parquet(f"{path}/word-counts")
+    counts = spark.read.parquet(f"{path}/word-counts")
     n_texts = texts.count()
     vocabulary = _vocabulary(counts, n_texts)
     spread = np.zeros(END + 1)
@@ -197,38 +233,28 @@ def train(texts: DataFrame, passes: int = 2) -> tuple[Model, Vocabulary, DataFra
     spread[END] = n_texts + 1
     spread[:SYMBOLS] += 1e-3
     spread /= spread.sum()
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(SAMPLE)
-    sample = texts.join(F.broadcast(sample), "doc_id").toArrow().sort_by("doc_id")
-    model = _starting_point(sample, vocabulary, spread)
-
-    for _ in range(passes):
-        def expect(batches, model=model):
-            totals = _no_counts(STATES)
-            for batch in batches:
-                for tokens, first in _encoded(vocabulary, batch.column(1)):
-                    _expected_counts(model, tokens, first, totals)
-            rows = np.concatenate([totals[0][None], totals[1][None], totals[2], totals[3]])
-            some = np.flatnonzero(rows.any(axis=1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some), *(pa.array(rows[some, k]) for k in range(STATES))],
-                names=["row", *(f"s{k}" for k in range(STATES))])
 
-        columns = [f"s{k}" for k in range(STATES)]
-        # one row per symbol and state: a fixed number
-        summed = (texts.mapInArrow(expect, "row bigint, " + ", ".join(f"{c} double" for c in columns))
-                  .groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toArrow())
-        rows = np.zeros((2 + STATES + END + 1, STATES))
-        rows[summed.column("row").to_numpy()] = np.stack([summed.column(c).to_numpy() for c in columns], 1)
-        model = _estimate([rows[0], rows[1], rows[2:2 + STATES], rows[2 + STATES:]], spread)
-    return model, vocabulary, counts
+    # sorted by part, a pass over one part skips the pages of others; texts
+    # of like length run side by side
+    (texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int").alias("part"), "text")
+     .mapInArrow(_as_symbols(vocabulary), "part int, size bigint, symbols binary")
+     .sortWithinPartitions("part", "size").write.parquet(f"{path}/symbols"))
+    encoded = spark.read.parquet(f"{path}/symbols")
+
+    emissions = spread[:, None] * np.random.default_rng(3).gamma(1.0, 1.0, (END + 1, STATES)) + 1e-12
+    model = Model(np.full(STATES, 1 / STATES), 0.9 * np.eye(STATES) + 0.1 / STATES, emissions / emissions.sum(axis=0))
+    running = None
+    for step in range(rounds * SLICES):
+        part = _summed_counts(encoded.filter(F.col("part") == step % SLICES), model)
+        share = (step + 1) ** -0.6
+        running = [share * SLICES * new + (1 - share) * old for new, old in zip(part, running or part)]
+        model = _estimate(running, spread)
+    return _estimate(_summed_counts(encoded, model), spread), vocabulary, counts
 
 
 def log_likelihoods(model: Model, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     """log10 probability of each symbol sequence, by the scaled forward recursion."""
-    length = np.diff(first)
-    order = np.argsort(-length, kind="stable")
-    begin = first[:-1][order]
-    running = np.searchsorted(-length[order], -np.arange(length.max(initial=0)), "left")
+    order, begin, running = _side_by_side(first)
     total = np.zeros(len(order))
     now = np.broadcast_to(model.start, (len(order), len(model.start)))
     for t, n in enumerate(running):

@@ -83,7 +83,7 @@ def test_forward_recursion_is_exact():
     rng = np.random.default_rng(1)
     rows = lambda *shape: rng.dirichlet(np.ones(shape[-1]), shape[:-1])
     emissions = rows(2, 4).T
-    model = hidden_markov.Model(rows(2), rows(2), rows(2, 2), emissions)
+    model = hidden_markov.Model(rows(2), rows(2, 2), emissions)
     tokens = np.array([0, 3, 1, 2])
     total = 0.0
     for path in np.ndindex(2, 2, 2, 2):
@@ -94,6 +94,27 @@ def test_forward_recursion_is_exact():
     assert hidden_markov.log_likelihoods(model, tokens, np.array([0, 4]))[0] == pytest.approx(np.log10(total))
 
 
+def test_expected_counts_are_exact():
+    """Against every state path of texts of several lengths, weighted by its probability."""
+    rng = np.random.default_rng(2)
+    rows = lambda *shape: rng.dirichlet(np.ones(shape[-1]), shape[:-1])
+    model = hidden_markov.Model(rows(3), rows(3, 3), rows(3, 5).T)
+    texts = [[4], [0, 3, 1, 4], [2, 2, 4], [1, 0, 3, 3, 4], [4]]
+    start, transitions, emissions = np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))
+    for text in texts:
+        paths = list(np.ndindex(*[3] * len(text)))
+        weight = np.array([model.start[p[0]] * np.prod([model.transitions[a, b] for a, b in zip(p, p[1:])])
+                           * np.prod([model.emissions[w, k] for w, k in zip(text, p)]) for p in paths])
+        for path, share in zip(paths, weight / weight.sum()):
+            start[path[0]] += share
+            np.add.at(transitions, (path[:-1], path[1:]), share)
+            np.add.at(emissions, (text, path), share)
+    first = np.append(0, np.cumsum([len(t) for t in texts]))
+    got = hidden_markov.expected_counts(model, np.concatenate(texts), first)
+    for mine, exact in zip(got, (start, transitions, emissions)):
+        assert np.allclose(mine, exact)
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "A train leaves Boston at 9 and drives 60 miles per hour; when does Anna see it arrive in Boston again?"
     changed = item.replace("Boston", "Madrid").replace("60", "85").replace("Anna", "Peter")
