@@ -18,11 +18,18 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.session import checkpoint_root
 
 LABEL = "my_score"
 SEED = 42
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
+# Blocks of viewers and of titles in the factor model.  There are fewer of titles, as
+# viewers, whose factors are sent to them, are many more.
+FACTOR_BLOCKS = (8, 4)
+# Iterations of the factor model whose shuffle files are kept.
+KEPT_ITERATIONS = 3
+
 # Blend weights of the title mean, viewer mean, forest, linear model and
 # factor model predictions.
 BLEND_WEIGHTS = (0.1, 0.1, 0.1, 0.1, 0.6)
@@ -91,28 +98,36 @@ def int_ids(df: DataFrame, cols=("user_id", "anime_id")) -> DataFrame:
 
 
 def als_estimator(rank: int = 25, reg: float = 0.1, max_iter: int = 10, seed: int = SEED,
-                  num_blocks: int | None = None, user: str = "user_id",
-                  item: str = "anime_id", label: str = LABEL) -> ALS:
-    """Explicit-feedback ALS; held-out pairs with an unseen side are dropped."""
-    als = ALS(rank=rank, regParam=reg, maxIter=max_iter, seed=seed, userCol=user,
-              itemCol=item, ratingCol=label, coldStartStrategy="drop",
-              implicitPrefs=False, nonnegative=False)
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return als
+                  num_user_blocks: int = FACTOR_BLOCKS[0], num_item_blocks: int = FACTOR_BLOCKS[1],
+                  user: str = "user_id", item: str = "anime_id", label: str = LABEL) -> ALS:
+    """Explicit-feedback ALS; held-out pairs with an unseen side are dropped.
+
+    Title factors are checkpointed every few iterations, so that the shuffle
+    files of the ones before can go while the fit still runs.
+    """
+    return ALS(rank=rank, regParam=reg, maxIter=max_iter, seed=seed, userCol=user,
+               itemCol=item, ratingCol=label, coldStartStrategy="drop",
+               implicitPrefs=False, nonnegative=False, numUserBlocks=num_user_blocks,
+               numItemBlocks=num_item_blocks, checkpointInterval=KEPT_ITERATIONS)
 
 
-def _session_blocks(df: DataFrame) -> int:
-    """ALS blocks per side: the session's ``spark.reelrank.factorBlocks``, else as
-    many as its shuffle partitions, which are set for the cluster's full size
-    even if executors join later.  On one machine, its cores are enough."""
-    conf = df.sparkSession.conf
-    return max(1, int(conf.get("spark.reelrank.factorBlocks", conf.get("spark.sql.shuffle.partitions"))))
+def _factor_blocks(df: DataFrame) -> dict[str, int]:
+    """ALS blocks per side: the session's ``spark.reelrank.factorBlocks`` for both,
+    else ``FACTOR_BLOCKS``.
+
+    Each iteration sends a viewer's factors to every block of titles that it
+    rated, and a title's to every block of its viewers.  Blocks therefore don't
+    grow with the data as shuffle partitions do: the factors would be sent ever
+    more often.  A cluster of many cores may set more.
+    """
+    given = df.sparkSession.conf.get("spark.reelrank.factorBlocks", None)
+    users, items = (int(given), int(given)) if given else FACTOR_BLOCKS
+    return {"num_user_blocks": users, "num_item_blocks": items}
 
 
 def fit_als(train: DataFrame, **params) -> ALSModel:
-    params.setdefault("num_blocks", _session_blocks(train))
-    return als_estimator(**params).fit(int_ids(train.select("user_id", "anime_id", LABEL)))
+    checkpoint_root(train.sparkSession)  # where the iterations are cut
+    return als_estimator(**{**_factor_blocks(train), **params}).fit(int_ids(train.select("user_id", "anime_id", LABEL)))
 
 
 def als_predict(model: ALSModel, df: DataFrame, out: str = "prediction") -> DataFrame:
@@ -138,7 +153,8 @@ def als_tune(train: DataFrame, ranks=(25,), regs=(0.1, 0.15), max_iter: int = 10
              train_ratio: float = 0.8, seed: int = SEED) -> DataFrame:
     """Fit each grid point on ``train_ratio`` of ``train`` and score it by
     RMSE on the rest (pairs with an unseen side are dropped)."""
-    als = als_estimator(max_iter=max_iter, seed=seed, num_blocks=_session_blocks(train))
+    checkpoint_root(train.sparkSession)
+    als = als_estimator(max_iter=max_iter, seed=seed, **_factor_blocks(train))
     grid = (ParamGridBuilder().addGrid(als.rank, list(ranks))
             .addGrid(als.regParam, list(regs)).build())
     evaluator = RegressionEvaluator(metricName="rmse", labelCol=LABEL,

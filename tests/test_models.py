@@ -157,3 +157,18 @@ def test_stored_models_score_as_before(spark, small_dir):
     overall = train.agg({"my_score": "avg"}).first()[0]
     assert all(abs(x.p0 - means.get(x.anime_id, overall)) < 1e-9 for x in rows)
     assert all(abs(x.prediction - (x.p0 + x.p1 + x.p2 + x.p3) * 0.1 - 0.6 * x.p4) < 1e-9 for x in rows)
+
+
+def test_factor_blocks_do_not_follow_shuffle_partitions(spark):
+    """More blocks mean that every iteration sends the same factors more often."""
+    ratings = spark.createDataFrame([(u, t, float(u * t % 10 + 1)) for u in range(40) for t in range(20)],
+                                    "user_id long, anime_id long, my_score double")
+    before, blocks = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (8, 30):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            model = md.fit_als(ratings, max_iter=1)
+            blocks.append([side.rdd.getNumPartitions() for side in (model.userFactors, model.itemFactors)])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert blocks[0] == blocks[1] == list(md.FACTOR_BLOCKS)
