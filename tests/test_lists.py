@@ -91,3 +91,14 @@ def test_update_changes_only_recently_edited_accounts(spark, small_dir):
     assert {r.version for r in after} == {1, 2}
     assert all(r.recommendations == before[r.user_id] for r in after if r.version == 1)
     assert all(len(r.recommendations) == 10 for r in after if r.version == 2)
+
+
+def test_similar_titles_deal_products_over_tasks(spark, monkeypatch):
+    """Short lists make many products: tasks follow the products, and the result stays."""
+    ratings = spark.createDataFrame([(f"v{v}", t, float((v * t) % 10 + 1)) for v in range(60) for t in range(20)],
+                                    "username string, anime_id long, my_score double")
+    whole = sorted(map(tuple, similar_titles.also_liked(ratings).collect()))
+    monkeypatch.setattr(similar_titles, "PER_TASK", 1000)
+    dealt = similar_titles.also_liked(ratings)
+    assert "RoundRobinPartitioning(13)" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert len(whole) == 200 and sorted(map(tuple, dealt.collect())) == whole
