@@ -294,17 +294,23 @@ def active_indices(vec_array: Column) -> Column:
 
 # ---------------------------------------------------------------- training frame
 
-def training_frame(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+def training_frame(ratings: DataFrame, users: DataFrame, items: DataFrame, tasks: int = 1) -> DataFrame:
     """Ratings joined to every account of the same name and to the title's
     vector; ``features`` is the user vector followed by the item vector.
 
     Inner joins: a rating without a usable account or title is left out.
+    With more than one of ``tasks`` the rows are dealt to so many by username,
+    as a popular title has far more ratings than any viewer.
     Columns: user_id, username, anime_id, my_score, [split,] features.
     """
     keep = [c for c in ("username", "anime_id", "my_score", "split") if c in ratings.columns]
-    joined = (ratings.select(*keep)
-              .join(users.withColumnRenamed("features", "user_features"), "username")
-              .join(items.withColumnRenamed("features", "item_features"), "anime_id"))
+    ratings = ratings.select(*keep)
+    users = users.withColumnRenamed("features", "user_features")
+    items = items.withColumnRenamed("features", "item_features")
+    if tasks > 1:
+        joined = ratings.join(items, "anime_id").repartition(tasks, "username").join(users, "username")
+    else:
+        joined = ratings.join(users, "username").join(items, "anime_id")
     assembled = VectorAssembler(inputCols=["user_features", "item_features"],
                                 outputCol="features").transform(joined)
     return assembled.select("user_id", *keep, "features")

@@ -23,6 +23,8 @@ from reelrank.sources.stores import read_parquet, report
 from reelrank.sources.tables import read_table
 
 RECS_SCHEMA = "user_id BIGINT, recommendations ARRAY<STRUCT<anime_id: INT, rating: FLOAT>>"
+# List lines whose feature vectors one task holds.
+LINES_PER_TASK = 400_000
 
 
 def _split_ratings(spark, tables_dir):
@@ -51,12 +53,19 @@ def _ratings_by_account(spark, tables_dir, split=True):
     return _attach_accounts(spark, tables_dir, ratings)
 
 
+def _frame_tasks(spark, tables_dir):
+    """Tasks for a training frame.  Its vectors take far more room than the
+    ratings that they are joined to, so their number follows the list lines
+    and not the size of what is shuffled."""
+    return max(1, -(-read_table(spark, tables_dir, "list_entries").count() // LINES_PER_TASK))
+
+
 def _frame(spark, tables_dir, split=None):
     """The raw-recipe training frame, split, checkpointed once for reuse."""
     users = fx.user_profiles(read_table(spark, tables_dir, "viewers"), "raw")
     items = fx.item_profiles(read_table(spark, tables_dir, "series"))
     ratings = split if split is not None else _split_ratings(spark, tables_dir)
-    return reliable_checkpoint(fx.training_frame(ratings, users, items))
+    return reliable_checkpoint(fx.training_frame(ratings, users, items, _frame_tasks(spark, tables_dir)))
 
 
 HELD_COLS = ["user_id", "anime_id", "split", "my_score", "prediction"]
@@ -282,13 +291,14 @@ def score_from_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = fx.user_profiles(read_table(spark, tables_dir, "viewers"), "raw")
     split = _shared_split(spark, tables_dir)
     encoder = fx.item_encoder(series)
-    frame = reliable_checkpoint(fx.training_frame(split, users, fx.encoded_items(series, encoder)))
+    tasks = _frame_tasks(spark, tables_dir)
+    frame = reliable_checkpoint(fx.training_frame(split, users, fx.encoded_items(series, encoder), tasks))
     models = RatingModels.fit(frame.where("split = 'train'"), encoder)
     root = work_path(spark, "rating_models")
     models.save(root)
 
     stored = RatingModels.load(spark, root)
-    held = fx.training_frame(split.where("split <> 'train'"), users, fx.encoded_items(series, stored.encoder))
+    held = fx.training_frame(split.where("split <> 'train'"), users, fx.encoded_items(series, stored.encoder), tasks)
     fitted = models.score(frame.where("split <> 'train'")).select("user_id", "anime_id", F.col("prediction").alias("fitted"))
     return stored.score(held).join(fitted, ["user_id", "anime_id"]).select(
         "user_id", "anime_id", "split", "my_score", "p0", "p1", "p2", "p3", "p4", "prediction", "fitted")

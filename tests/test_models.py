@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from reelrank.operators import features as fx
 from reelrank.operators import models as md
 from reelrank.operators import ratings as rt
 from reelrank.operators.joined_least_squares import fit_joined
@@ -172,3 +173,14 @@ def test_factor_blocks_do_not_follow_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert blocks[0] == blocks[1] == list(md.FACTOR_BLOCKS)
+
+
+def test_frame_deals_a_popular_title_to_all_tasks(spark):
+    ratings = spark.range(400).selectExpr("concat('v', id) AS username", "7L AS anime_id", "5.0D AS my_score")
+    users = spark.createDataFrame([(i, f"v{i}", Vectors.dense([float(i)])) for i in range(400)],
+                                  ["user_id", "username", "features"])
+    items = spark.createDataFrame([(7, Vectors.dense([1.0, 2.0]))], ["anime_id", "features"])
+    rows = fx.training_frame(ratings, users, items, tasks=4)
+    assert max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) < 200
+    assert ({(r.user_id, tuple(r.features)) for r in rows.collect()}
+            == {(r.user_id, tuple(r.features)) for r in fx.training_frame(ratings, users, items).collect()})
