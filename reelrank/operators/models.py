@@ -18,7 +18,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.session import checkpoint_root
+from reelrank.session import checkpoint_root, reliable_checkpoint
 
 LABEL = "my_score"
 SEED = 42
@@ -126,8 +126,9 @@ def _factor_blocks(df: DataFrame) -> dict[str, int]:
 
 
 def fit_als(train: DataFrame, **params) -> ALSModel:
-    checkpoint_root(train.sparkSession)  # where the iterations are cut
-    return als_estimator(**{**_factor_blocks(train), **params}).fit(int_ids(train.select("user_id", "anime_id", LABEL)))
+    # ALS reads its rows twice, so what they are joined from would be shuffled twice
+    rows = reliable_checkpoint(int_ids(train.select("user_id", "anime_id", LABEL)))
+    return als_estimator(**{**_factor_blocks(train), **params}).fit(rows)
 
 
 def als_predict(model: ALSModel, df: DataFrame, out: str = "prediction") -> DataFrame:

@@ -184,3 +184,16 @@ def test_frame_deals_a_popular_title_to_all_tasks(spark):
     assert max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) < 200
     assert ({(r.user_id, tuple(r.features)) for r in rows.collect()}
             == {(r.user_id, tuple(r.features)) for r in fx.training_frame(ratings, users, items).collect()})
+
+
+def test_factor_model_reads_its_ratings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(60).selectExpr("id % 6 AS user_id", "id div 6 AS anime_id", "1.0D + id % 9 AS my_score")
+    md.fit_als(rows.mapInArrow(counted, rows.schema), rank=2, max_iter=2)
+    assert read.value == 60
