@@ -78,6 +78,23 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark):
     assert got[1004].base_score == pytest.approx(np.log10(1 / (n + v + 1)) + np.log10(301 / (n + v + 1)))
 
 
+def test_language_model_updates_take_tasks_by_tokens(spark):
+    """Not a task for each file of the stored texts."""
+    texts = spark.createDataFrame([(k, "some made up words", 0) for k in range(240)], TEXTS).repartition(12)
+    context, size = spark.sparkContext, spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    context.setJobGroup("language-model-updates", "")
+    try:
+        hidden_markov.train(texts, rounds=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    tracker = context.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup("language-model-updates") for s in tracker.getJobInfo(j).stageIds}
+    wide = [s for s in stages if (info := tracker.getStageInfo(s)) and info.numTasks >= 12]
+    assert 0 < len(wide) < hidden_markov.SLICES
+
+
 def test_forward_recursion_is_exact():
     """Against the sum over all state paths."""
     rng = np.random.default_rng(1)
