@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from reelrank.operators import editions
 from reelrank.operators.editions import dense_ratings
 from reelrank.operators.franchises import franchise_watch_order
 from reelrank.operators.ratings import episode_dropoff, ratings
@@ -44,6 +45,26 @@ def test_dense_ratings_equal_removal_one_by_one(spark, fewest):
     assert sorted(map(tuple, rows.collect())) == sorted((v, t, viewers[v], titles[t]) for v, t in left)
 
 
+def test_a_chain_of_removals_does_not_store_all_ratings_each_time(spark, monkeypatch):
+    block = [(f"v{v}", t) for v in range(40) for t in range(40)]
+    chain = [(f"c{k}", 100 + k + d) for k in range(8) for d in (0, 1)]
+    pairs = spark.createDataFrame(block + chain, "username string, anime_id bigint")
+    stored, checkpoint = [], editions.reliable_checkpoint
+
+    def counted(df):
+        out = checkpoint(df)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(editions, "reliable_checkpoint", counted)
+    want = sorted((v, t, 40, 40) for v, t in block)
+    assert sorted(map(tuple, dense_ratings(pairs, 2, 2).collect())) == want
+    assert sum(stored) < 3 * len(block)
+    # with more removed keys than are sent to every task
+    monkeypatch.setattr(editions, "SENT", 1)
+    assert sorted(map(tuple, dense_ratings(pairs, 2, 2).collect())) == want
+
+
 def _entry(name, anime_id, watched=None, score="0", updated="1"):
     return {"username": name, "anime_id": str(anime_id), "my_watched_episodes": watched, "my_score": score,
             "my_last_updated": updated}
